@@ -255,7 +255,7 @@ SELECT value, CAST(count(*) AS BIGINT) AS copies,
 FROM bid_log_lines WHERE value <> '' GROUP BY value HAVING count(*) >= 2
 """
 
-_FILE_DAY = "TRY_CAST(strptime(regexp_extract(log_file, '^adx_([0-9]{8})_', 1), '%Y%m%d') AS DATE)"
+_FILE_DAY = "TRY_CAST(strptime(regexp_extract(l.log_file, '^adx_([0-9]{8})_', 1), '%Y%m%d') AS DATE)"
 _REQUEST_DAY = (
     "CASE WHEN regexp_matches(f[12], '^[0-9]{4}-[0-9]{2}-[0-9]{2}') "
     "THEN TRY_CAST(substr(f[12], 1, 10) AS DATE) END"
