@@ -16,17 +16,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_TEXT = r"\A[+-]?[0-9]+\z"
-# Spark's cast also accepts these spellings, in any case; the JVM parser
-# accepts only NaN and Infinity, case-sensitive, with an optional sign.
-_SPECIAL_ANY_CASE = r"(?i)\A[\x00-\x20]*[+-]?(inf|infinity|nan)[\x00-\x20]*\z"
-_SPECIAL_EXACT = r"\A[\x00-\x20]*[+-]?(Infinity|NaN)[\x00-\x20]*\z"
+# An int: optional sign and 1 to 10 ASCII digits (range is checked by the cast).
+_INT_TEXT = r"\A[+-]?[0-9]{1,10}\z"
+# A double in the JVM grammar: control characters and spaces around, optional
+# sign, NaN or Infinity spelled exactly, decimal digits with optional exponent,
+# or a hexadecimal significand with binary exponent; optional d/f suffix.
+_DOUBLE_TEXT = (
+    r"\A[\x00-\x20]*[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    r"|0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)[\x00-\x20]*\z"
+)
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Text is matched against the grammar before it is cast: a cast that fails
+# costs an exception inside Spark, which is far slower than the match, and
+# the log has many empty and malformed numeric fields.
+
+
 def int_value(text: Column | str) -> Column:
     """The int value of ``text``, or null when it is not a valid int."""
     text = _col(text)
@@ -41,8 +50,7 @@ def is_int_text(text: Column | str) -> Column:
 def double_value(text: Column | str) -> Column:
     """The double value of ``text``, or null when it is not a valid double."""
     text = _col(text)
-    rejected_special = text.rlike(_SPECIAL_ANY_CASE) & ~text.rlike(_SPECIAL_EXACT)
-    return F.when(~rejected_special, text.try_cast("double"))
+    return F.when(text.rlike(_DOUBLE_TEXT), text.try_cast("double"))
 
 
 def is_double_text(text: Column | str) -> Column:

@@ -27,8 +27,12 @@ def split_all(text: Column | str, sep: str) -> Column:
 
 
 def field_count(text: Column | str, sep: str) -> Column:
-    """Number of ``sep``-separated fields, trailing empty ones counted; '' has one field."""
-    return F.size(split_all(text, sep))
+    """Number of ``sep``-separated fields, trailing empty ones counted; '' has one field.
+
+    Counted as separators plus one, without building the array of fields.
+    """
+    text = _col(text)
+    return F.length(text) - F.length(F.replace(text, F.lit(sep), F.lit(""))) + 1
 
 
 def strip_trailing(text: Column | str, sep: str) -> Column:

@@ -64,8 +64,7 @@ def parse_bid_log(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Lines with fewer than 85 fields are dropped; ``keep`` names columns of
     ``lines`` (such as ``log_file`` and ``line_no``) carried in front.
     """
-    split = lines.select(*keep, split_all("value", ",").alias(_FIELDS))
-    kept = split.where(F.size(_FIELDS) >= AD_LOG_WIDTH)
+    kept = width_filter(lines).select(*keep, split_all("value", ",").alias(_FIELDS))
     fields = F.col(_FIELDS)
     return kept.select(
         *keep,
@@ -75,8 +74,7 @@ def parse_bid_log(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def raw_fields(lines: DataFrame, positions: Sequence[int], keep: Sequence[str] = ()) -> DataFrame:
     """Untyped fields at ``positions`` of kept lines, named as in the layout."""
-    split = lines.select(*keep, split_all("value", ",").alias(_FIELDS))
-    kept = split.where(F.size(_FIELDS) >= AD_LOG_WIDTH)
+    kept = width_filter(lines).select(*keep, split_all("value", ",").alias(_FIELDS))
     return kept.select(*keep, *[F.col(_FIELDS).getItem(p).alias(AD_LOG_FIELD_NAMES[p]) for p in positions])
 
 
@@ -167,7 +165,7 @@ def strict_rejects(lines: DataFrame, keep: Sequence[str] = ("log_file", "line_no
 def coerced_fields(lines: DataFrame, keep: Sequence[str] = ("log_file", "line_no")) -> DataFrame:
     """Numeric fields of kept lines that the lenient parse turns into 0
     because their text is not a number (empty fields included)."""
-    split = split_fields(lines, keep).where(F.size(_FIELDS) >= AD_LOG_WIDTH)
+    split = split_fields(width_filter(lines), keep)
     bad = split.select(*keep, F.explode(unparsable_fields(F.col(_FIELDS))).alias("bad"))
     return bad.select(
         *keep,
