@@ -144,3 +144,10 @@ def test_plans_stay_on_the_jvm_and_avoid_nested_loops(spark, sf001):
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
         assert "PythonUDF" not in plan and "EvalPython" not in plan and "MapInPandas" not in plan
     assert "MapInPandas" in plan_text(ads.partition_map_transform(spark, sf001))
+
+
+def test_city_counts_sum_to_province_counts(spark, sf001):
+    by_city = {}
+    for r in ads.raw_province_city_counts(spark, sf001).collect():
+        by_city[r["provincename"]] = by_city.get(r["provincename"], 0) + r["pccount"]
+    assert by_city == {r["provincename"]: r["n"] for r in ads.province_counts_sorted(spark, sf001).collect()}
