@@ -91,11 +91,28 @@ def teacher_top3_overall(visits: DataFrame, k: int = 3) -> DataFrame:
 def heavy_hitters(tokens: DataFrame, token: str, min_share: float = 0.01) -> DataFrame:
     """Tokens holding at least ``min_share`` of all tokens, with exact counts.
 
-    Each task counts its tokens in a hash aggregate that spills instead of
-    growing, the shuffle carries one partial count per token and task, and
-    the grand total is a scalar subquery over the same counts, so the
-    shuffle is computed once and reused.
+    Two passes, both in bounded memory:
+
+    1. Spark's frequent-items sketch (Karp, Schenker and Papadimitriou)
+       keeps at most ``1 / support`` counters per task and merges them; with
+       ``support`` just below ``min_share`` every qualifying token is among
+       its candidates.  Only the merged candidate list, at most
+       ``1 / support`` values, reaches the driver.
+    2. One aggregation counts each candidate and all tokens together, so
+       the shuffle carries at most ``1 / support + 1`` rows per task.
+
+    The counts are exact; tokens between the sketch's support and
+    ``min_share`` are filtered out.
     """
-    counts = tokens.groupBy(token).agg(F.count(F.lit(1)).alias("n"))
+    support = min_share * 0.9
+    row = tokens.select(token).stat.freqItems([token], support).first()
+    candidates = list(row[0]) if row is not None and row[0] is not None else []
+    if not candidates:
+        return tokens.sparkSession.createDataFrame([], tokens.select(token).schema.add("n", "bigint"))
+    is_candidate = F.col(token).isin(candidates)
+    grouped = tokens.select(F.when(is_candidate, F.col(token)).alias("_cand"), is_candidate.alias("_is_cand"))
+    counts = grouped.groupBy("_cand", "_is_cand").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).scalar()
-    return counts.where(F.col("n") >= total * F.lit(min_share))
+    return counts.where(F.col("_is_cand") & (F.col("n") >= total * F.lit(min_share))).select(
+        F.col("_cand").alias(token), "n"
+    )

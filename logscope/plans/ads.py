@@ -288,18 +288,26 @@ def province_city_counts_jdbc(spark: SparkSession, data_dir: str, db_url: str |
 REGION_COUNT_SCHEMA = "provincename string, cityname string, pccount bigint"
 
 
-def write_region_counts(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+def write_region_counts(spark: SparkSession, data_dir: str, path: str, mode: str = "errorifexists") -> DataFrame:
     """Counts per province and city stored as Parquet with one folder per
-    province, then per city, and one data file per city folder.  The target
-    is replaced."""
+    province, then per city, and one data file per city folder."""
     counts = materialize(typed_province_city_counts(bid_log(spark, data_dir)))
-    files.write_partitioned_parquet(counts, path, ["provincename", "cityname"], mode="overwrite")
+    files.write_partitioned_parquet(counts, path, ["provincename", "cityname"], mode=mode)
     return counts
 
 
+def _region_counts_target(spark: SparkSession, out_dir: str | None) -> tuple[str, str]:
+    # A folder this run names itself is written with overwrite, replacing
+    # whatever a previous attempt left there; a caller's folder must be new.
+    if out_dir is None:
+        return output_dir(spark, "province_city_counts_partitioned", None), "overwrite"
+    return out_dir, "errorifexists"
+
+
 def province_city_counts_partitioned(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Counts per province and city, stored partitioned by province and city."""
-    return write_region_counts(spark, data_dir, output_dir(spark, "province_city_counts_partitioned", out_dir))
+    path, mode = _region_counts_target(spark, out_dir)
+    return write_region_counts(spark, data_dir, path, mode)
 
 
 def read_region_counts(spark: SparkSession, path: str, province: str) -> DataFrame:
@@ -321,8 +329,8 @@ def most_frequent_province(log: DataFrame) -> str:
 def province_city_counts_readback(spark: SparkSession, data_dir: str, province: str | None = None,
                                   out_dir: str | None = None) -> DataFrame:
     """Write the partitioned counts, then read back one province's folders."""
-    path = output_dir(spark, "province_city_counts_partitioned", out_dir)
-    write_region_counts(spark, data_dir, path)
+    path, mode = _region_counts_target(spark, out_dir)
+    write_region_counts(spark, data_dir, path, mode)
     chosen = province if province is not None else most_frequent_province(bid_log(spark, data_dir))
     return read_region_counts(spark, path, chosen)
 
