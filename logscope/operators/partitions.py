@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logscope.session import ship_with_tasks
+
 
 def partition_transform(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
                         schema: StructType | str) -> DataFrame:
@@ -22,6 +24,7 @@ def partition_transform(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame
         for batch in batches:
             yield fn(batch)
 
+    ship_with_tasks(run, fn)
     return df.mapInPandas(run, schema)
 
 

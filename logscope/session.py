@@ -8,6 +8,7 @@ restarted driver still finds what was written.
 
 from __future__ import annotations
 
+import sys
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,3 +55,18 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder path under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/logscope/{job}/{uuid.uuid4().hex}"
+
+
+def ship_with_tasks(*functions: object) -> None:
+    """Send this library's Python functions to executors by value.
+
+    Per-partition Python code (key-value publishing, partition transforms)
+    is pickled with its task; registering the defining module by value
+    means executors run it even where the package is not installed.
+    """
+    from pyspark import cloudpickle
+
+    for fn in functions:
+        module = sys.modules.get(getattr(fn, "__module__", "") or "")
+        if module is not None and module.__name__.split(".")[0] == __name__.split(".")[0]:
+            cloudpickle.register_pickle_by_value(module)

@@ -21,6 +21,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from logscope.session import ship_with_tasks
+
 BATCH_SIZE = 500
 
 
@@ -44,6 +46,7 @@ def publish_pairs(df: DataFrame, key: str, value: str, client_factory: Callable[
             if close is not None:
                 close()
 
+    ship_with_tasks(send, client_factory)
     df.select(key, value).foreachPartition(send)
 
 
