@@ -84,6 +84,13 @@ def region_kpis_first_match(spark: SparkSession, data_dir: str, out_dir: str | N
     return report
 
 
+def region_kpis_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven metrics per province and city straight from raw lines:
+    the parse and the report in one plan, reading only the fields the
+    metrics use."""
+    return ads.region_kpis(parsed_lines(spark, data_dir))
+
+
 def ad_metric_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-row metric contributions of the bid log under the report's rules."""
     return ads.ad_metric_flags(bid_log(spark, data_dir))

@@ -451,3 +451,23 @@ TOPIC_BATCH_WORD_COUNTS = _word_counts(
     "(SELECT to_timestamp(floor(epoch_us(timestamp) / 5000000) * 5) AS batch_start, value FROM topic_records)",
     "batch_start",
 )
+
+JSON_FIELD_INVENTORY = """
+WITH objects AS (
+  SELECT value FROM profile_json_lines
+  WHERE coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END, false)),
+members AS (
+  SELECT k, json_type(value, '$."' || replace(k, '"', '\\"') || '"') AS t
+  FROM (SELECT value, unnest(json_keys(value)) AS k FROM objects)),
+kinds AS (
+  SELECT k, t, CASE WHEN t IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN 'number'
+                    WHEN t = 'VARCHAR' THEN 'string' WHEN t = 'BOOLEAN' THEN 'boolean'
+                    WHEN t = 'ARRAY' THEN 'array' WHEN t = 'OBJECT' THEN 'object' END AS kind
+  FROM members)
+SELECT k AS field, CAST(count(*) AS BIGINT) AS n_lines,
+       CAST(count(*) FILTER (WHERE t = 'NULL') AS BIGINT) AS n_null,
+       list_sort(list_distinct(list(kind) FILTER (WHERE kind IS NOT NULL))) AS kinds
+FROM kinds GROUP BY k
+"""
+
+REGION_KPIS_FROM_LINES = RUNNING_REGION_KPIS_STREAM

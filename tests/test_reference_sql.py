@@ -62,6 +62,8 @@ CASES = {
     "url_dimensions": (text.url_dimensions, sql.URL_DIMENSIONS),
     "skewed_key_counts": (text.skewed_key_counts, sql.SKEWED_KEY_COUNTS),
     "json_corrupt_lines": (text.json_corrupt_lines, sql.JSON_CORRUPT_LINES),
+    "json_field_inventory": (text.json_field_inventory, sql.JSON_FIELD_INVENTORY),
+    "region_kpis_from_lines": (ads.region_kpis_from_lines, sql.REGION_KPIS_FROM_LINES),
 }
 
 ORDERED = {
