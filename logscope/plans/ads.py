@@ -13,6 +13,7 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from logscope.functions.metrics import COUNT_METRICS
 from logscope.operators import ad_reports as ads
@@ -101,9 +102,8 @@ def region_kpis_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.region_kpis_daily(bid_log(spark, data_dir))
 
 
-def daily_report_schema():
-    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
-
+def daily_report_schema() -> StructType:
+    """Columns of the stored daily regional report."""
     return StructType(
         [StructField("day", StringType()), StructField("provincename", StringType()), StructField("cityname", StringType())]
         + [StructField(m, LongType()) for m in COUNT_METRICS]
