@@ -41,12 +41,15 @@ def ranges_by_bucket(rules: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -
 
 def range_join(hits: DataFrame, rules: DataFrame, how: str = "inner",
                bucket_bits: int = DEFAULT_BUCKET_BITS,
-               rule_cols: tuple[str, ...] = ("line_no", "province", "city")) -> DataFrame:
+               rule_cols: tuple[str, ...] = ("line_no", "province", "city"),
+               broadcast_rules: bool = False) -> DataFrame:
     """Hits joined to every range holding their ``ip_num`` (bounds inclusive).
 
     ``how='inner'`` drops hits in no range and gives one row per matching
     range; ``how='left'`` keeps unmatched hits with null range columns.
-    Range columns are prefixed ``rule_``.
+    Range columns are prefixed ``rule_``.  ``broadcast_rules`` forces a
+    broadcast of the ranges; pass it only for a range table whose size was
+    checked (see ``broadcastable_ranges``).
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -56,6 +59,8 @@ def range_join(hits: DataFrame, rules: DataFrame, how: str = "inner",
         F.col("end_num").alias("_rule_end"),
         *[F.col(c).alias(f"rule_{c}") for c in rule_cols],
     )
+    if broadcast_rules:
+        exploded = F.broadcast(exploded)
     keyed = hits.withColumn("_hit_bucket", ip_bucket("ip_num", bucket_bits))
     cond = (
         (keyed["_hit_bucket"] == exploded["_rule_bucket"])
@@ -66,6 +71,19 @@ def range_join(hits: DataFrame, rules: DataFrame, how: str = "inner",
     return joined.drop("_hit_bucket", "_rule_bucket", "_rule_start", "_rule_end")
 
 
+# Largest exploded range table that is broadcast on a checked count; about
+# 40 bytes a row, so well under the memory of a task at this size.
+MAX_BROADCAST_RANGES = 2_000_000
+
+
+def broadcastable_ranges(rules: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS,
+                         max_rows: int = MAX_BROADCAST_RANGES) -> bool:
+    """Count the exploded ranges (one small job) and say whether they are few
+    enough to broadcast.  For plans without adaptive execution, such as
+    stream-static joins, where Spark cannot measure the side at run time."""
+    return ranges_by_bucket(rules, bucket_bits).limit(max_rows + 1).count() <= max_rows
+
+
 def overlapping_starts(rules: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
     """Ranges whose start lies inside an earlier range (by start, then line_no).
 

@@ -108,3 +108,11 @@ def test_results_do_not_depend_on_partitioning(spark):
     base = sorted(tuple(r) for r in geo.range_join(hits, rules, bucket_bits=8).collect())
     again = sorted(tuple(r) for r in geo.range_join(hits.repartition(7), rules.repartition(3), bucket_bits=8).collect())
     assert base == again
+
+
+def test_sized_broadcast_of_ranges(spark):
+    rules = rules_df(spark, [(0, 10), (70000, 140000)])
+    assert geo.broadcastable_ranges(rules, bucket_bits=16)
+    assert not geo.broadcastable_ranges(rules, bucket_bits=16, max_rows=2)
+    plan = plan_text(geo.range_join(hits_df(spark, [5]), rules, broadcast_rules=True))
+    assert "BroadcastHashJoin" in plan
