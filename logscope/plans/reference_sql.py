@@ -448,7 +448,8 @@ GROUP BY word
 """
 
 TOPIC_BATCH_WORD_COUNTS = _word_counts(
-    "(SELECT to_timestamp(floor(epoch_us(timestamp) / 5000000) * 5) AS batch_start, value FROM topic_records)",
+    "(SELECT make_timestamp(CAST(floor(epoch_us(timestamp) / 5000000) * 5000000 AS BIGINT)) AS batch_start, value "
+    "FROM topic_records)",
     "batch_start",
 )
 
