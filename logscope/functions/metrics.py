@@ -98,10 +98,15 @@ def metric_conditions(rules: str = "sql") -> dict[str, Column]:
     }
 
 
+def paid_and_won() -> Column:
+    """PAID and WIN: the rows whose prices count as spend."""
+    t = _tests()
+    return t["PAID"] & t["WIN"]
+
+
 def metric_amounts() -> dict[str, Column]:
     """Spend per row: price / 1000 on PAID and WIN rows, null otherwise."""
-    t = _tests()
-    spend = t["PAID"] & t["WIN"]
+    spend = paid_and_won()
     return {
         "Expense": F.when(spend, F.col("winprice").cast("double") / 1000),
         "Cost": F.when(spend, F.col("adpayment").cast("double") / 1000),
@@ -125,9 +130,3 @@ def metric_aggregates(rules: str = "sql") -> list[Column]:
         F.coalesce(F.sum(amounts[m]), F.lit(0.0)).alias(m) for m in AMOUNT_METRICS
     ]
 
-
-def metric_totals() -> list[Column]:
-    """Aggregates that add up per-row or per-group metric columns again."""
-    return [F.sum(m).cast("bigint").alias(m) for m in COUNT_METRICS] + [
-        F.coalesce(F.sum(m), F.lit(0.0)).alias(m) for m in AMOUNT_METRICS
-    ]

@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from logscope.functions.metrics import COUNT_METRICS
+from logscope.functions.metrics import COUNT_METRICS, paid_and_won
 from logscope.operators import ad_reports as ads
 from logscope.operators.partitions import partition_transform, tag_partitions
 from logscope.plans.common import materialize, output_dir, report_db_url
@@ -204,21 +204,12 @@ def approx_winprice_quantiles_per_province(spark: SparkSession, data_dir: str,
     """Estimated median and 95th percentile of winning prices per province,
     from mergeable quantile sketches (rank error at most n / ``accuracy``)."""
     log = bid_log(spark, data_dir).select("provincename", "winprice", "iseffective", "isbilling", "iswin")
-    paid_win = _paid_and_win()
-    priced = log.where(paid_win & F.col("winprice").isNotNull() & ~F.isnan("winprice"))
+    priced = log.where(paid_and_won() & F.col("winprice").isNotNull() & ~F.isnan("winprice"))
     q = F.percentile_approx("winprice", [0.5, 0.95], accuracy)
     agg = priced.groupBy("provincename").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("provincename", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
-def _flag(name: str) -> F.Column:
-    return F.coalesce(F.col(name) == 1, F.lit(False))
-
-
-def _paid_and_win() -> F.Column:
-    return _flag("iseffective") & _flag("isbilling") & _flag("iswin")
-
-
 # ---------------------------------------------------------------- province and city counts
 
 
@@ -251,7 +242,7 @@ def province_city_counts_bucketed(spark: SparkSession, data_dir: str, out_dir: s
     return counts
 
 
-def _region_count_line() -> F.Column:
+def _region_count_line() -> Column:
     return files.pair_text(files.pair_text(F.col("provincename"), F.col("cityname")), F.col("pccount").cast("string"))
 
 

@@ -8,14 +8,14 @@ input twice, or loading the days in several runs, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 DAY_FOLDER = "day_part"
 
 
-def _folder_value(day: str) -> F.Column:
+def _folder_value(day: str) -> Column:
     # '' and null days would share Hive's default folder; a prefix keeps
     # every non-null day (the empty one included) in a folder of its own.
     return F.concat(F.lit("d"), F.col(day))
