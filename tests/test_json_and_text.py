@@ -81,3 +81,33 @@ def test_teacher_rankings(spark):
                            ("java", "t3?x=1", 3, 3), ("py", "t1", 5, 1)]
     overall = [tuple(r) for r in frequency.teacher_top3_overall(visits).orderBy("rank").collect()]
     assert overall == [("t1", 8, 1), ("t2", 3, 2), ("t3?x=1", 3, 3)]
+
+
+def test_json_files_scan_reads_json_lines(spark, tmp_path):
+    path = tmp_path / "profiles.json"
+    path.write_text("\n".join(PROFILES[:3]) + "\n", encoding="utf-8")
+    df = json_lines.json_files_scan(spark, str(path))
+    assert df.count() == 3
+    assert {"uid", "name", "age"} <= set(df.columns)
+
+
+def test_partition_transform_matches_column_expressions(spark):
+    from logscope.operators.partitions import double_numeric_columns, partition_transform, tag_partitions
+
+    df = spark.createDataFrame([(f"s{i}", float(i), i * 0.5) for i in range(50)], "sid string, a double, b double")
+
+    def double(batch):
+        out = batch.copy()
+        out["a"] = out["a"] * 2
+        out["b"] = out["b"] * 2
+        return out
+
+    by_python = sorted(map(tuple, partition_transform(df.repartition(3), double, df.schema).collect()))
+    by_columns = sorted(map(tuple, double_numeric_columns(df, ["a", "b"]).collect()))
+    assert by_python == by_columns
+    tagged = tag_partitions(df.repartition(4, "sid")).collect()
+    per_key = {}
+    for r in tagged:
+        per_key.setdefault(r["sid"], set()).add(r["partition_id"])
+    assert all(len(v) == 1 for v in per_key.values())
+    assert {r["partition_id"] for r in tagged} <= set(range(4))
