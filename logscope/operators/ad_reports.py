@@ -18,6 +18,7 @@ from logscope.functions.metrics import (
     metric_aggregates,
     metric_flag_columns,
 )
+from logscope.operators.joins import sized_side
 
 REGION_KEYS = ("provincename", "cityname")
 # Name given to an app that has neither a logged nor a dictionary name ("unclear").
@@ -75,12 +76,13 @@ def app_name_backfill(log: DataFrame, app_dict: DataFrame, keep: tuple[str, ...]
 
     The logged name wins when it is neither null nor ''; otherwise the
     dictionary's name for the appid, even if ''; otherwise ``不明确``.  A
-    null appid matches nothing and matching is exact.  The dictionary is a
-    left-join side: Spark broadcasts it when its measured size is below the
-    broadcast threshold and shuffles both sides otherwise (with skew-join
-    splitting for hot app ids).
+    null appid matches nothing and matching is exact.  The dictionary is
+    broadcast when a count shows it small; otherwise both sides are shuffled
+    for a sort-merge join, with skew splitting for hot app ids.
     """
-    dictionary = app_dict.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_appname"))
+    dictionary = sized_side(
+        app_dict.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_appname"))
+    )
     joined = log.join(dictionary, log["appid"] == dictionary["_dict_appid"], "left")
     logged = F.col("appname")
     has_logged = logged.isNotNull() & (logged != "")
@@ -119,7 +121,7 @@ def app_request_funnel(log: DataFrame, app_dict: DataFrame, rules: str = "first_
 def app_dict_coverage(log: DataFrame, app_dict: DataFrame) -> DataFrame:
     """App ids in the log that the dictionary lacks, with rows and named rows."""
     rows = with_app_id(log.select("appid", "appname"))
-    missing = rows.join(app_dict.select("appid"), "appid", "left_anti")
+    missing = rows.join(sized_side(app_dict.select("appid")), "appid", "left_anti")
     named = F.col("appname").isNotNull() & (F.col("appname") != "")
     return missing.groupBy("appid").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(named).cast("bigint").alias("n_named")

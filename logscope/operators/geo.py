@@ -7,9 +7,9 @@ block of its address, and the join is an equi-join on the block with the
 ``BETWEEN`` kept as a join condition.  A hit has exactly one block, so no
 row is duplicated; disjoint IPv4 ranges add at most one extra row per block
 boundary they cross (at most 2^(32 - bucket_bits) in total).  Spark then
-picks a broadcast hash join when the exploded ranges are measured small and
-a sort-merge join otherwise; adaptive execution splits a block made hot by
-one busy address.
+broadcasts the exploded ranges when a count shows them small and runs a
+sort-merge join otherwise, where adaptive execution splits a block made hot
+by one busy address.
 
 Overlap checks use the same blocks: two ranges that share an address both
 appear in the block holding the later start, so the check is a sorted
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions.ip import ip_bucket
 from logscope.operators.frequency import top_n_per_group
+from logscope.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, sized_side
 
 DEFAULT_BUCKET_BITS = 16
 
@@ -42,14 +43,15 @@ def ranges_by_bucket(rules: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -
 def range_join(hits: DataFrame, rules: DataFrame, how: str = "inner",
                bucket_bits: int = DEFAULT_BUCKET_BITS,
                rule_cols: tuple[str, ...] = ("line_no", "province", "city"),
-               broadcast_rules: bool = False) -> DataFrame:
+               broadcast_rules: bool | None = None) -> DataFrame:
     """Hits joined to every range holding their ``ip_num`` (bounds inclusive).
 
     ``how='inner'`` drops hits in no range and gives one row per matching
     range; ``how='left'`` keeps unmatched hits with null range columns.
-    Range columns are prefixed ``rule_``.  ``broadcast_rules`` forces a
-    broadcast of the ranges; pass it only for a range table whose size was
-    checked (see ``broadcastable_ranges``).
+    Range columns are prefixed ``rule_``.  By default the exploded range
+    table is counted and broadcast only when small (``joins.sized_side``);
+    ``broadcast_rules`` True or False skips the count for a table whose size
+    the caller already checked.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -59,7 +61,9 @@ def range_join(hits: DataFrame, rules: DataFrame, how: str = "inner",
         F.col("end_num").alias("_rule_end"),
         *[F.col(c).alias(f"rule_{c}") for c in rule_cols],
     )
-    if broadcast_rules:
+    if broadcast_rules is None:
+        exploded = sized_side(exploded)
+    elif broadcast_rules:
         exploded = F.broadcast(exploded)
     keyed = hits.withColumn("_hit_bucket", ip_bucket("ip_num", bucket_bits))
     cond = (
@@ -71,17 +75,11 @@ def range_join(hits: DataFrame, rules: DataFrame, how: str = "inner",
     return joined.drop("_hit_bucket", "_rule_bucket", "_rule_start", "_rule_end")
 
 
-# Largest exploded range table that is broadcast on a checked count; about
-# 40 bytes a row, so well under the memory of a task at this size.
-MAX_BROADCAST_RANGES = 2_000_000
-
-
 def broadcastable_ranges(rules: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS,
-                         max_rows: int = MAX_BROADCAST_RANGES) -> bool:
+                         max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Count the exploded ranges (one small job) and say whether they are few
-    enough to broadcast.  For plans without adaptive execution, such as
-    stream-static joins, where Spark cannot measure the side at run time."""
-    return ranges_by_bucket(rules, bucket_bits).limit(max_rows + 1).count() <= max_rows
+    enough to broadcast."""
+    return fits_broadcast(ranges_by_bucket(rules, bucket_bits), max_rows)
 
 
 def overlapping_starts(rules: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
@@ -162,6 +160,7 @@ def unmatched_hits(hits: DataFrame, rules: DataFrame, bucket_bits: int = DEFAULT
         F.col("bucket").alias("_rule_bucket"), F.col("start_num").alias("_rule_start"),
         F.col("end_num").alias("_rule_end"),
     )
+    exploded = sized_side(exploded)
     keyed = hits.withColumn("_hit_bucket", ip_bucket("ip_num", bucket_bits))
     cond = (
         (keyed["_hit_bucket"] == exploded["_rule_bucket"])

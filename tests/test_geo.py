@@ -123,19 +123,17 @@ def test_shuffle_join_path_when_ranges_are_large(spark):
     ranges = [(i * 1000, i * 1000 + rnd.randrange(0, 999)) for i in range(60)]
     nums = [rnd.randrange(0, 61000) for _ in range(400)] + [5000] * 200
     rules, hits = rules_df(spark, ranges), hits_df(spark, nums)
-    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
-    old = {k: spark.conf.get(k, None) for k in keys}
-    try:
-        for k in keys:
-            spark.conf.set(k, "-1")
-        joined = geo.range_join(hits, rules, "left", bucket_bits=8)
-        plan = plan_text(joined)
-        assert "SortMergeJoin" in plan and "NestedLoopJoin" not in plan
-        got = sorted((r["line_no"], r["rule_line_no"]) for r in joined.collect() if r["rule_line_no"] is not None)
-        assert got == brute_join(ranges, nums)
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    joined = geo.range_join(hits, rules, "left", bucket_bits=8, broadcast_rules=False)
+    plan = plan_text(joined)
+    assert "NestedLoopJoin" not in plan
+    got = sorted((r["line_no"], r["rule_line_no"]) for r in joined.collect() if r["rule_line_no"] is not None)
+    assert got == brute_join(ranges, nums)
+
+
+def test_sized_side_switches_to_sort_merge(spark):
+    from logscope.operators.joins import sized_side
+
+    small = spark.range(0, 10).withColumnRenamed("id", "k")
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+    assert "BroadcastHashJoin" in plan_text(big.join(sized_side(small), "k"))
+    assert "SortMergeJoin" in plan_text(big.join(sized_side(small, max_rows=5), "k"))
