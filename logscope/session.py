@@ -1,7 +1,8 @@
 """Session settings and the shared folder that jobs write to.
 
 Jobs that write files (sinks, stream checkpoints, merged report tables) put
-them under the cluster's shared checkpoint folder, ``spark.checkpoint.dir``.
+them under the cluster's shared checkpoint folder, ``spark.checkpoint.dir``
+(or a folder in the session's warehouse when that is not set).
 On a cluster that folder is on shared storage, so a lost executor or a
 restarted driver still finds what was written.
 """
@@ -44,15 +45,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
     Reads ``spark.checkpoint.dir`` and falls back to the folder set with
-    ``SparkContext.setCheckpointDir``.  Raises if neither is set, because a
-    machine-local default would not survive the loss of an executor.
+    ``SparkContext.setCheckpointDir``.  When the session names neither, the
+    checkpoint folder is set to a folder inside the session's warehouse
+    (``spark.sql.warehouse.dir``), the shared location tables already live
+    in, so checkpoints never land on one machine's local disk.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running jobs that write"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_logscope_checkpoints")
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
