@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An int: optional sign and 1 to 10 ASCII digits (range is checked by the cast).
-_INT_TEXT = r"\A[+-]?[0-9]{1,10}\z"
+# An int: optional sign and ASCII digits (the range is checked by the cast).
+_INT_TEXT = r"\A[+-]?[0-9]+\z"
 # A double in the JVM grammar: control characters and spaces around, optional
 # sign, NaN or Infinity spelled exactly, decimal digits with optional exponent,
 # or a hexadecimal significand with binary exponent; optional d/f suffix.

@@ -64,3 +64,8 @@ def test_url_dimensions(spark):
     teachers = one_col(spark, urls, url_teacher)
     assert subjects == ["java", "Python", "nohost"]
     assert teachers == ["t05?from=mail", "t01", None]
+
+
+def test_long_zero_padded_ints_parse(spark):
+    got = one_col(spark, ["00000000000042", "-000000000002147483648", "99999999999"], numbers.lenient_int)
+    assert got == [42, -2147483648, 0]
