@@ -19,6 +19,7 @@ from logscope.functions.metrics import COUNT_METRICS, paid_and_won
 from logscope.operators import ad_reports as ads
 from logscope.operators.partitions import partition_transform, tag_partitions
 from logscope.plans.common import materialize, output_dir, report_db_url
+from logscope.session import local_path
 from logscope.schema import AD_LOG_FIELD_NAMES, ad_log_schema
 from logscope.sinks import files, jdbc, key_value, report_store
 from logscope.sources import bid_log as bid_log_source
@@ -150,7 +151,9 @@ def app_dict_publish(spark: SparkSession, data_dir: str,
     the shared folder.
     """
     pairs = materialize(app_dictionary(spark, data_dir))
-    factory = client_factory or key_value.directory_store_factory(output_dir(spark, "app_dict_store", store_dir))
+    factory = client_factory or key_value.directory_store_factory(
+        local_path(output_dir(spark, "app_dict_store", store_dir))
+    )
     key_value.publish_pairs(pairs, "appid", "appname", factory)
     return pairs
 

@@ -44,14 +44,16 @@ def build_session(master: str | None = None, app_name: str = "logscope",
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    Reads ``spark.checkpoint.dir`` and falls back to the folder set with
-    ``SparkContext.setCheckpointDir``.  When the session names neither, the
-    checkpoint folder is set to a folder inside the session's warehouse
+    This is the SparkContext's checkpoint folder: the folder named by
+    ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``) plus a
+    subfolder of this application, so two applications sharing the setting
+    never write into each other's outputs or databases.  When the session
+    names no folder, one inside the session's warehouse
     (``spark.sql.warehouse.dir``), the shared location tables already live
-    in, so checkpoints never land on one machine's local disk.
+    in, is used, so checkpoints never land on one machine's local disk.
     """
     sc = spark.sparkContext
-    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    path = sc.getCheckpointDir()
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_logscope_checkpoints")
@@ -59,6 +61,15 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def local_path(uri: str) -> str:
+    """A ``file:`` URI as a plain local path; other paths unchanged."""
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    return uri
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder path under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/logscope/{job}/{uuid.uuid4().hex}"
