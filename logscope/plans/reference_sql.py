@@ -472,3 +472,10 @@ FROM kinds GROUP BY k
 """
 
 REGION_KPIS_FROM_LINES = RUNNING_REGION_KPIS_STREAM
+
+# What the default statement of the SQL-over-views job computes.
+SQL_OVER_VIEWS = f"""
+SELECT r.province, CAST(count(*) AS BIGINT) AS hits, CAST(count(DISTINCT h.ip_num) AS BIGINT) AS addresses
+FROM {_HITS} h JOIN {_RULES} r ON h.ip_num BETWEEN r.start_num AND r.end_num
+GROUP BY r.province
+"""

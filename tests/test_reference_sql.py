@@ -64,6 +64,7 @@ CASES = {
     "json_corrupt_lines": (text.json_corrupt_lines, sql.JSON_CORRUPT_LINES),
     "json_field_inventory": (text.json_field_inventory, sql.JSON_FIELD_INVENTORY),
     "region_kpis_from_lines": (ads.region_kpis_from_lines, sql.REGION_KPIS_FROM_LINES),
+    "sql_over_views": (geo.sql_over_views, sql.SQL_OVER_VIEWS),
 }
 
 ORDERED = {
@@ -153,3 +154,24 @@ def test_city_counts_sum_to_province_counts(spark, sf001):
     for r in ads.raw_province_city_counts(spark, sf001).collect():
         by_city[r["provincename"]] = by_city.get(r["provincename"], 0) + r["pccount"]
     assert by_city == {r["provincename"]: r["n"] for r in ads.province_counts_sorted(spark, sf001).collect()}
+
+
+def test_parquet_round_trip_of_the_parse(spark, sf001):
+    from logscope.operators.ad_reports import region_kpis
+    from logscope.sources.bid_log import parse_bid_log
+
+    stored = ads.bid_log_to_parquet(spark, sf001)
+    direct = parse_bid_log(spark.read.parquet(f"{sf001}/bid_log_lines.parquet"))
+    assert stored.dtypes == direct.dtypes
+    assert rows_of(stored) == rows_of(direct)
+    assert rows_of(region_kpis(stored)) == duck_rows(sql.REGION_KPIS_FROM_LINES, sf001)[1]
+
+
+def test_partition_jobs_keep_every_row(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/bid_log.parquet")
+    tagged = ads.partition_id_tagging(spark, sf001)
+    assert tagged.count() == log.count()
+    assert tagged.where("partition_id < 0").count() == 0
+    doubled = ads.partition_map_transform(spark, sf001)
+    want = rows_of(log.selectExpr("sessionid", "winprice * 2 AS winprice", "adpayment * 2 AS adpayment"))
+    assert rows_of(doubled) == want
