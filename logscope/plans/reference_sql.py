@@ -8,7 +8,7 @@ restated here with DuckDB's own string functions.
 
 from __future__ import annotations
 
-from logscope.schema import AD_LOG_FIELD_NAMES, numeric_fields
+from logscope.schema import AD_LOG_FIELD_NAMES, field_type, numeric_fields
 
 # ------------------------------------------------------------------ shared fragments
 
@@ -479,3 +479,20 @@ SELECT r.province, CAST(count(*) AS BIGINT) AS hits, CAST(count(DISTINCT h.ip_nu
 FROM {_HITS} h JOIN {_RULES} r ON h.ip_num BETWEEN r.start_num AND r.end_num
 GROUP BY r.province
 """
+
+
+def _typed_field_sql(pos: int, name: str) -> str:
+    kind = field_type(pos)
+    f = _field(pos)
+    if kind == "int":
+        return f"{_int_value(f)} AS {name}"
+    if kind == "double":
+        return f"{_double_value(f)} AS {name}"
+    return f"{f} AS {name}"
+
+
+# The lenient parse of every kept raw line into the 85 typed fields.
+BID_LOG_TO_PARQUET = f"""
+SELECT {', '.join(_typed_field_sql(pos, name) for pos, name in enumerate(AD_LOG_FIELD_NAMES))}
+FROM (SELECT string_split(value, ',') AS f FROM bid_log_lines) WHERE len(f) >= 85
+"""

@@ -65,6 +65,7 @@ CASES = {
     "json_field_inventory": (text.json_field_inventory, sql.JSON_FIELD_INVENTORY),
     "region_kpis_from_lines": (ads.region_kpis_from_lines, sql.REGION_KPIS_FROM_LINES),
     "sql_over_views": (geo.sql_over_views, sql.SQL_OVER_VIEWS),
+    "bid_log_to_parquet": (ads.bid_log_to_parquet, sql.BID_LOG_TO_PARQUET),
 }
 
 ORDERED = {
