@@ -230,18 +230,13 @@ def distinct_province_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return _raw_regions(spark, data_dir).agg(F.count_distinct("provincename").alias("n"))
 
 
-def _distinct_provinces(counts: DataFrame) -> int:
-    return counts.select("provincename").distinct().count()
-
-
 def province_city_counts_bucketed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Counts per province and city written as ``(province,(city,count))``
-    into as many hash buckets as there are provinces."""
+    into as many hash buckets (files) as there are provinces, one province
+    per bucket; the distinct provinces are counted to size the output."""
     counts = materialize(raw_province_city_counts(spark, data_dir))
-    buckets = _distinct_provinces(counts)
     line = files.pair_text(F.col("provincename"), files.pair_text(F.col("cityname"), F.col("pccount").cast("string")))
-    files.write_hash_buckets(counts, output_dir(spark, "province_city_counts_bucketed", out_dir),
-                             "provincename", buckets, line)
+    files.write_bucket_per_key(counts, output_dir(spark, "province_city_counts_bucketed", out_dir), "provincename", line)
     return counts
 
 

@@ -111,3 +111,19 @@ def test_daily_merge_replaces_only_loaded_days(spark, tmp_path):
     report_store.merge_days(daily_rows(spark, [("d2", "P", 20), ("d2", "Q", 3), ("d3", "P", 4)]), path)
     got = sorted(("~" if r["day"] is None else r["day"], r["provincename"], r["n"]) for r in report_store.read_days(spark, path, schema).collect())
     assert got == [("", "P", 7), ("d1", "P", 1), ("d2", "P", 20), ("d2", "Q", 3), ("d3", "P", 4), ("~", "P", 8)]
+
+
+def test_one_hash_bucket_per_key(spark, tmp_path):
+    path = str(tmp_path / "per_bucket")
+    df = spark.createDataFrame(
+        [(f"p{i % 7}", f"c{i}", i) for i in range(60)] + [("", "z", 1), (None, "n", 2)],
+        "provincename string, cityname string, pccount bigint",
+    )
+    line = files.pair_text(files.as_text("provincename"), F.col("pccount").cast("string"))
+    assert files.write_bucket_per_key(df.repartition(5), path, "provincename", line) == 9
+    back = files.read_text_lines(spark, path)
+    per_file = back.select(F.regexp_extract("value", r"^\(([^,]*),", 1).alias("k"), "file").distinct()
+    assert per_file.count() == 9
+    assert per_file.select("file").distinct().count() == 9
+    assert len([n for n in os.listdir(path) if n.startswith("part-")]) == 9
+    assert back.count() == 62
