@@ -176,3 +176,15 @@ def test_partition_jobs_keep_every_row(spark, sf001):
     doubled = ads.partition_map_transform(spark, sf001)
     want = rows_of(log.selectExpr("sessionid", "winprice * 2 AS winprice", "adpayment * 2 AS adpayment"))
     assert rows_of(doubled) == want
+
+
+def test_region_report_table_in_the_database_equals_the_result(spark, sf001, tmp_path):
+    from logscope.sinks import jdbc
+
+    url = jdbc.embedded_derby_url(str(tmp_path / "reports"))
+    report = ads.region_kpis(spark, sf001, db_url=url, table="REGION_KPIS")
+    stored = jdbc.jdbc_read(spark, url, "REGION_KPIS")
+    assert [c.lower() for c in stored.columns] == [c.lower() for c in report.columns]
+    assert rows_of(stored) == rows_of(report)
+    again = ads.region_kpis(spark, sf001, db_url=url, table="REGION_KPIS")
+    assert jdbc.jdbc_read(spark, url, "REGION_KPIS").count() == again.count()
