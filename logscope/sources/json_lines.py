@@ -11,6 +11,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 # Kinds of JSON values in the order the inventory lists them.
 JSON_KINDS: tuple[str, ...] = ("array", "boolean", "number", "object", "string")
@@ -68,26 +69,54 @@ def field_inventory(lines: DataFrame) -> DataFrame:
 
 
 _OBJECT = re.compile(r"\bOBJECT<")
+_MEMBERS = "map<string, variant>"
 
 
-def infer_schema(lines: DataFrame, value: str = "value") -> str:
-    """A DDL schema merged over every JSON object line, as one small string."""
-    row = lines.select(F.schema_of_variant_agg(parsed_object(value)).alias("s")).first()
-    schema = row["s"] if row and row["s"] else "OBJECT<>"
-    ddl = _OBJECT.sub("STRUCT<", schema)
-    return re.sub(r"\bVOID\b", "STRING", ddl)
+def _spark_type(variant_type: str | None) -> DataType | None:
+    """The Spark type for a merged VARIANT type name, or None to keep VARIANT.
+
+    Nested objects become structs and JSON nulls strings; a nested field
+    name the DDL reader cannot take leaves that column as VARIANT.
+    """
+    if not variant_type or variant_type == "VARIANT":
+        return None
+    ddl = re.sub(r"\bVOID\b", "STRING", _OBJECT.sub("STRUCT<", variant_type))
+    try:
+        return DataType.fromDDL(ddl)
+    except Exception:
+        return None
 
 
-def json_scan(lines: DataFrame, keep: tuple[str, ...] = ("line_no",), schema: str | None = None) -> DataFrame:
-    """Records of JSON-object lines as typed columns, with the inferred schema.
+def infer_fields(lines: DataFrame, value: str = "value") -> list[tuple[str, DataType | None]]:
+    """Top-level keys of the JSON-object lines with a merged type for each.
 
-    Fields whose kinds disagree across lines stay VARIANT; lines that are not
-    one JSON object give no row.
+    Two small jobs: the distinct keys (as many as the schema has fields),
+    then one aggregation that merges each key's value types over all lines.
+    """
+    members = lines.select(parsed_object(value).cast(_MEMBERS).alias("_m")).where(F.col("_m").isNotNull())
+    keys = [r[0] for r in members.select(F.explode(F.map_keys("_m"))).distinct().orderBy(F.col("col")).collect()]
+    if not keys:
+        return []
+    merged = members.agg(*[F.schema_of_variant_agg(F.col("_m")[k]) for k in keys]).first()
+    return [(k, _spark_type(merged[i])) for i, k in enumerate(keys)]
+
+
+def json_scan(lines: DataFrame, keep: tuple[str, ...] = ("line_no",),
+              fields: list[tuple[str, DataType | None]] | None = None) -> DataFrame:
+    """Records of JSON-object lines, one column per top-level key.
+
+    Types are inferred from all lines (``infer_fields``); a key whose values
+    disagree in kind stays VARIANT, and a value that does not fit its
+    column's type reads as null.  Keys are matched exactly, whatever
+    characters they hold.  Lines that are not one JSON object give no row.
     """
-    ddl = schema or infer_schema(lines)
-    parsed = lines.select(*keep, parsed_object("value").alias("_obj")).where(F.col("_obj").isNotNull())
-    typed = parsed.select(*keep, F.expr(f"try_variant_get(_obj, '$', '{ddl}')").alias("_rec"))
-    return typed.select(*keep, "_rec.*")
+    chosen = fields if fields is not None else infer_fields(lines)
+    members = lines.select(*keep, parsed_object("value").cast(_MEMBERS).alias("_m")).where(F.col("_m").isNotNull())
+    columns = []
+    for key, spark_type in chosen:
+        member = F.col("_m")[key]
+        columns.append((member if spark_type is None else member.try_cast(spark_type)).alias(key))
+    return members.select(*keep, *columns)
 
 
 def json_files_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -111,3 +111,11 @@ def test_partition_transform_matches_column_expressions(spark):
         per_key.setdefault(r["sid"], set()).add(r["partition_id"])
     assert all(len(v) == 1 for v in per_key.values())
     assert {r["partition_id"] for r in tagged} <= set(range(4))
+
+
+def test_json_scan_keeps_keys_with_any_characters(spark):
+    values = ['{"user-id": 1, "a b": "x", "n": {"in ner": 2}}', '{"user-id": 2}']
+    df = json_lines.json_scan(spark.createDataFrame([(i, v) for i, v in enumerate(values)], "line_no bigint, value string"))
+    rows = {r["line_no"]: r for r in df.collect()}
+    assert set(df.columns) == {"line_no", "user-id", "a b", "n"}
+    assert rows[0]["user-id"] == 1 and rows[0]["a b"] == "x" and rows[1]["a b"] is None
