@@ -127,3 +127,10 @@ def test_one_hash_bucket_per_key(spark, tmp_path):
     assert per_file.select("file").distinct().count() == 9
     assert len([n for n in os.listdir(path) if n.startswith("part-")]) == 9
     assert back.count() == 62
+
+
+def test_bucket_slots_are_collision_free(spark):
+    keys = spark.createDataFrame([(f"k{i}",) for i in range(200)], "k string")
+    slots = files.bucket_keys(spark, keys, "k", 200)
+    parts = slots.select(F.pmod(F.hash("_slot"), F.lit(200)).alias("p")).distinct().count()
+    assert slots.count() == 200 and parts == 200
