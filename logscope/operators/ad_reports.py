@@ -108,6 +108,14 @@ def app_kpis(log: DataFrame, app_dict: DataFrame, rules: str = "sql") -> DataFra
     return named.groupBy("appname").agg(*metric_aggregates(rules))
 
 
+def app_kpis_daily(log: DataFrame, app_dict: DataFrame, rules: str = "sql") -> DataFrame:
+    """The eleven metrics per request day and app name (names filled from the
+    dictionary; rows without an appid are left out)."""
+    rows = with_app_id(log.select(request_day("requestdate").alias("day"), "appid", "appname", *METRIC_INPUTS))
+    named = app_name_backfill(rows, app_dict, keep=())
+    return named.groupBy("day", "appname").agg(*metric_aggregates(rules))
+
+
 def app_request_funnel(log: DataFrame, app_dict: DataFrame, rules: str = "first_match") -> DataFrame:
     """Original, valid and advertising request counts per app name.
 

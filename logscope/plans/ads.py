@@ -189,6 +189,11 @@ def app_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.app_kpis(bid_log(spark, data_dir), app_dictionary(spark, data_dir))
 
 
+def app_kpis_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven metrics per request day and app name."""
+    return ads.app_kpis_daily(bid_log(spark, data_dir), app_dictionary(spark, data_dir))
+
+
 def app_dict_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged app ids the dictionary lacks, with their traffic."""
     return ads.app_dict_coverage(bid_log(spark, data_dir), app_dictionary(spark, data_dir))

@@ -496,3 +496,8 @@ BID_LOG_TO_PARQUET = f"""
 SELECT {', '.join(_typed_field_sql(pos, name) for pos, name in enumerate(AD_LOG_FIELD_NAMES))}
 FROM (SELECT string_split(value, ',') AS f FROM bid_log_lines) WHERE len(f) >= 85
 """
+
+APP_KPIS_DAILY = f"""
+SELECT substr(requestdate, 1, 10) AS day, filled AS appname, {_SQL_RULE_METRICS}
+FROM {_BACKFILLED} WHERE appid IS NOT NULL AND appid <> '' GROUP BY 1, 2
+"""

@@ -25,6 +25,7 @@ CASES = {
     "app_request_funnel": (ads.app_request_funnel, sql.APP_REQUEST_FUNNEL),
     "app_request_funnel_sql": (ads.app_request_funnel_sql, sql.APP_REQUEST_FUNNEL_SQL),
     "app_kpis": (ads.app_kpis, sql.APP_KPIS),
+    "app_kpis_daily": (ads.app_kpis_daily, sql.APP_KPIS_DAILY),
     "app_dict_coverage": (ads.app_dict_coverage, sql.APP_DICT_COVERAGE),
     "province_city_counts_partitioned": (ads.province_city_counts_partitioned, sql.TYPED_PROVINCE_CITY_COUNTS),
     "province_city_counts_readback": (ads.province_city_counts_readback, sql.PROVINCE_CITY_COUNTS_READBACK),
