@@ -189,3 +189,18 @@ def test_region_report_table_in_the_database_equals_the_result(spark, sf001, tmp
     assert rows_of(stored) == rows_of(report)
     again = ads.region_kpis(spark, sf001, db_url=url, table="REGION_KPIS")
     assert jdbc.jdbc_read(spark, url, "REGION_KPIS").count() == again.count()
+
+
+def test_daily_merge_over_runs_of_whole_days(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from logscope.operators.ad_reports import request_day
+
+    log = spark.read.parquet(f"{sf001}/bid_log.parquet")
+    day = request_day("requestdate")
+    odd_days = F.coalesce(F.substring(day, 10, 1).isin("1", "3", "5", "7", "9"), F.lit(False))
+    store = str(tmp_path / "daily")
+    ads.merge_daily_report(spark, log.where(odd_days), store)
+    ads.merge_daily_report(spark, log.where(~odd_days), store)
+    merged = ads.merge_daily_report(spark, log.where(~odd_days), store)
+    assert rows_of(merged) == duck_rows(sql.REGION_KPIS_DAILY, sf001)[1]
