@@ -88,6 +88,10 @@ def teacher_top3_overall(visits: DataFrame, k: int = 3) -> DataFrame:
     return top_n(counts, "teacher", k).select("teacher", "n", "rank")
 
 
+# Smallest support Spark's frequent-items sketch accepts.
+MIN_SKETCH_SUPPORT = 1e-4
+
+
 def heavy_hitters(tokens: DataFrame, token: str, min_share: float = 0.01) -> DataFrame:
     """Tokens holding at least ``min_share`` of all tokens, with exact counts.
 
@@ -105,6 +109,10 @@ def heavy_hitters(tokens: DataFrame, token: str, min_share: float = 0.01) -> Dat
     ``min_share`` are filtered out.
     """
     support = min_share * 0.9
+    if support < MIN_SKETCH_SUPPORT:
+        # Too many counters for a sketch: count every token exactly instead.
+        counts = tokens.groupBy(token).agg(F.count(F.lit(1)).alias("n"))
+        return counts.where(F.col("n") >= counts.agg(F.sum("n")).scalar() * F.lit(min_share))
     row = tokens.select(token).stat.freqItems([token], support).first()
     candidates = list(row[0]) if row is not None and row[0] is not None else []
     if not candidates:

@@ -119,3 +119,10 @@ def test_json_scan_keeps_keys_with_any_characters(spark):
     rows = {r["line_no"]: r for r in df.collect()}
     assert set(df.columns) == {"line_no", "user-id", "a b", "n"}
     assert rows[0]["user-id"] == 1 and rows[0]["a b"] == "x" and rows[1]["a b"] is None
+
+
+def test_heavy_hitters_with_a_tiny_share_count_exactly(spark):
+    values = ["hot"] * 3 + [f"t{i}" for i in range(97)]
+    tokens = spark.createDataFrame([(v,) for v in values], "token string")
+    got = dict(map(tuple, frequency.heavy_hitters(tokens, "token", 0.00001).collect()))
+    assert len(got) == 98 and got["hot"] == 3
