@@ -28,9 +28,20 @@ def parsed_object(value: Column | str) -> Column:
     return F.when(is_object & ends_cleanly, parsed)
 
 
+def is_json_object(value: Column | str) -> Column:
+    """True when the line is exactly one complete JSON object.
+
+    Repeated keys are allowed here, as JSON allows them (the VARIANT parser
+    behind ``parsed_object`` rejects them).
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    ends_cleanly = F.regexp_extract(value, r"(\S)\s*\z", 1) == "}"
+    return F.coalesce(F.json_object_keys(value).isNotNull() & ends_cleanly, F.lit(False))
+
+
 def corrupt_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_no", "value")) -> DataFrame:
     """Lines that are not exactly one complete JSON object; empty and cut-off lines included."""
-    return lines.where(parsed_object("value").isNull()).select(*keep)
+    return lines.where(~is_json_object("value")).select(*keep)
 
 
 def _kind(schema: Column) -> Column:

@@ -126,3 +126,9 @@ def test_heavy_hitters_with_a_tiny_share_count_exactly(spark):
     tokens = spark.createDataFrame([(v,) for v in values], "token string")
     got = dict(map(tuple, frequency.heavy_hitters(tokens, "token", 0.00001).collect()))
     assert len(got) == 98 and got["hot"] == 3
+
+
+def test_repeated_keys_are_valid_json(spark):
+    values = ['{"a": 1, "a": 2}', '{"a": {"b": 1, "b": 2}}', '{"a": 1', '{"a": 1} {"b": 2']
+    got = sorted(r["line_no"] for r in json_lines.corrupt_lines(token_lines(spark, values)).collect())
+    assert got == [3, 4]
