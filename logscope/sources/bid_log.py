@@ -15,7 +15,9 @@ evaluates those two.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,35 +80,36 @@ def raw_fields(lines: DataFrame, positions: Sequence[int], keep: Sequence[str] =
     return kept.select(*keep, *[F.col(_FIELDS).getItem(p).alias(AD_LOG_FIELD_NAMES[p]) for p in positions])
 
 
-def _numeric_field_structs(fields: Column, skip: frozenset[str] = frozenset()) -> Column:
-    return F.array(
-        *[
-            F.struct(
-                F.lit(pos).alias("field_pos"),
-                F.lit(name).alias("field_name"),
-                F.lit(kind).alias("field_type"),
-                fields.getItem(pos).alias("raw"),
-            )
-            for pos, name, kind in numeric_fields()
-            if name not in skip
-        ]
-    )
-
-
-def _parses(entry: Column) -> Column:
-    raw = entry["raw"]
-    return F.when(entry["field_type"] == "int", numbers.is_int_text(raw)).otherwise(numbers.is_double_text(raw))
+def _checked_fields(skip: frozenset[str] = frozenset()) -> list[tuple[int, str, str]]:
+    return [(pos, name, kind) for pos, name, kind in numeric_fields() if name not in skip]
 
 
 def unparsable_fields(fields: Column, skip: frozenset[str] = frozenset()) -> Column:
     """Array of (field_pos, field_name, field_type, raw) for numeric fields
-    whose text is not a number.  Only the failing fields are materialised."""
-    return F.filter(_numeric_field_structs(fields, skip), lambda e: ~_parses(e))
+    whose text is not a number.
+
+    One generated expression per field and ``array_compact`` to drop the
+    fields that parse, so the check stays in compiled code and only failing
+    fields are materialised.
+    """
+    entries = []
+    for pos, name, kind in _checked_fields(skip):
+        raw = F.get(fields, pos)
+        entry = F.struct(
+            F.lit(pos).alias("field_pos"), F.lit(name).alias("field_name"),
+            F.lit(kind).alias("field_type"), raw.alias("raw"),
+        )
+        entries.append(F.when(~numbers.parses_as(raw, kind), entry))
+    return F.array_compact(F.array(*entries))
 
 
 def has_coerced_field(fields: Column) -> Column:
     """True when a non-empty numeric field of the line does not parse."""
-    return F.exists(_numeric_field_structs(fields), lambda e: (e["raw"] != "") & ~_parses(e))
+    tests = []
+    for pos, _, kind in _checked_fields():
+        raw = F.get(fields, pos)
+        tests.append((raw != "") & ~numbers.parses_as(raw, kind))
+    return reduce(operator.or_, tests)
 
 
 def split_fields(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
