@@ -158,9 +158,10 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                            F.arrow_udf(_sketch, "array<long>")("text").alias("keys")).checkpoint()
     # Equal texts are compared once, for the smallest of their ids.
     first = (sketched.where("id IS NOT NULL AND digest IS NOT NULL").groupBy("digest")
-             .agg(F.min("id").alias("first"), F.first("keys").alias("keys")))
+             .agg(F.min("id").alias("first"), F.first("keys").alias("keys"))
+             .checkpoint())  # joined from there, a large group of copies can be split over tasks
     keys = first.select(F.explode(F.array_distinct("keys")).alias("key"), F.col("first").alias("id"))
-    places = shared_keys(keys.checkpoint()).checkpoint()
+    places = shared_keys(keys).checkpoint()
     runs = (rows.join(places.select("id").distinct(), "id", "left_semi")
             .select("id", F.arrow_udf(_runs, "binary")("text").alias("runs")))
     links = in_blocks(places.join(runs, "id")).select("key", "left", "right", "id", "runs")
