@@ -24,10 +24,10 @@ from logscope.llm.bpe import ByteBpe, load, read_tokenizer
 from logscope.sources.tables import read_table
 
 SEQUENCE = 2048  # tokens of a sequence
-SENTENCE_CUT = 6.0  # penalty of a cut at a sentence end, in tokens of padding
-WORD_CUT = 30.0  # penalty of a cut inside a sentence
-NEAREST = 12  # tokens between a sentence end that may be cut and the one before
-FARTHEST = 160  # longest run without a possible cut
+SENTENCE_CUT = 4.0  # penalty of a cut at a sentence end, in tokens of padding
+WORD_CUT = 8.0  # penalty of a cut inside a sentence
+NEAREST = 8  # tokens between a sentence end that may be cut and the one before
+FARTHEST = 32  # longest run without a possible cut
 SETTLED = 256  # sequences that are planned together; all but the last two are final
 DOCUMENT_END = 1  # the id that ends every document
 
