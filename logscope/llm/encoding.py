@@ -142,13 +142,13 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
     tokens; repeated rows give repeated results, a null id stays null, other
     columns are ignored and an empty table gives an empty result.
 
-    Tasks take equal runs of documents in the order of content key and id, so
+    Tasks take equal runs of documents in the order of hashed content key and id, so
     copies stand side by side and a very large group of them is spread over as
     many tasks as its size asks for, each encoding the group's chunks once.
     """
     key = F.arrow_udf(_keys, "long")
     dealt = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-             .withColumn("key", key("text")).repartitionByRange("key", "id"))
+             .withColumn("key", key("text")).repartitionByRange(F.xxhash64("key"), "id"))
     out = dealt.select("id", "text").mapInArrow(
         functools.partial(_encode_batches, spec=tokenizer),
         f"id {docs.schema[id_col].dataType.simpleString()}, n_tokens long, ids_sha256 string, "
