@@ -34,3 +34,10 @@ def ip_bucket(ip_num: Column | str, bucket_bits: int) -> Column:
     """The fixed-width block an IP number falls in: ``ip_num >> bucket_bits``."""
     ip_num = F.col(ip_num) if isinstance(ip_num, str) else ip_num
     return F.shiftright(ip_num, bucket_bits)
+
+
+def is_ipv4(ip: Column | str) -> Column:
+    """Whether a text is four '.'-separated decimal numbers from 0 to 255, leading zeros allowed."""
+    ip = F.col(ip) if isinstance(ip, str) else ip
+    part = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+    return ip.rlike(rf"\A{part}(\.{part}){{3}}\z")

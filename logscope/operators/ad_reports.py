@@ -98,22 +98,31 @@ def with_app_id(log: DataFrame) -> DataFrame:
     return log.where(F.col("appid").isNotNull() & (F.col("appid") != ""))
 
 
+def _kpis_by_app_name(rows: DataFrame, app_dict: DataFrame, keys: tuple[str, ...], rules: str) -> DataFrame:
+    """Metrics per ``keys`` and filled app name.
+
+    Rows are added up per app id and logged name before the dictionary is
+    joined, so the join sees a row per app rather than the log, however busy
+    an app is.
+    """
+    per_app = with_app_id(rows).groupBy(*keys, "appid", "appname").agg(*metric_aggregates(rules))
+    named = app_name_backfill(per_app, app_dict, keep=())
+    return named.groupBy(*keys, "appname").agg(*[F.sum(m).alias(m) for m in ALL_METRICS])
+
+
 def app_kpis(log: DataFrame, app_dict: DataFrame, rules: str = "sql") -> DataFrame:
     """The eleven metrics per app name, names filled from the dictionary.
 
     Ids sharing a name merge into one row.
     """
-    rows = with_app_id(log.select("appid", "appname", *METRIC_INPUTS))
-    named = app_name_backfill(rows, app_dict, keep=())
-    return named.groupBy("appname").agg(*metric_aggregates(rules))
+    return _kpis_by_app_name(log.select("appid", "appname", *METRIC_INPUTS), app_dict, (), rules)
 
 
 def app_kpis_daily(log: DataFrame, app_dict: DataFrame, rules: str = "sql") -> DataFrame:
     """The eleven metrics per request day and app name (names filled from the
     dictionary; rows without an appid are left out)."""
-    rows = with_app_id(log.select(request_day("requestdate").alias("day"), "appid", "appname", *METRIC_INPUTS))
-    named = app_name_backfill(rows, app_dict, keep=())
-    return named.groupBy("day", "appname").agg(*metric_aggregates(rules))
+    rows = log.select(request_day("requestdate").alias("day"), "appid", "appname", *METRIC_INPUTS)
+    return _kpis_by_app_name(rows, app_dict, ("day",), rules)
 
 
 def app_request_funnel(log: DataFrame, app_dict: DataFrame, rules: str = "first_match") -> DataFrame:
@@ -128,12 +137,11 @@ def app_request_funnel(log: DataFrame, app_dict: DataFrame, rules: str = "first_
 
 def app_dict_coverage(log: DataFrame, app_dict: DataFrame) -> DataFrame:
     """App ids in the log that the dictionary lacks, with rows and named rows."""
-    rows = with_app_id(log.select("appid", "appname"))
-    missing = rows.join(sized_side(app_dict.select("appid")), "appid", "left_anti")
     named = F.col("appname").isNotNull() & (F.col("appname") != "")
-    return missing.groupBy("appid").agg(
+    logged = with_app_id(log.select("appid", "appname")).groupBy("appid").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(named).cast("bigint").alias("n_named")
     )
+    return logged.join(sized_side(app_dict.select("appid")), "appid", "left_anti")
 
 
 def metric_list_text(keys: Column, metrics: tuple[str, ...] = ALL_METRICS) -> Column:

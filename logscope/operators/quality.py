@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions.text import split_all
+from logscope.operators.joins import sized_side
 from logscope.schema import AD_LOG_FIELD_NAMES, AD_LOG_WIDTH
 from logscope.sources.bid_log import has_coerced_field, is_clean
 
@@ -79,11 +80,14 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Non-empty line texts held by two or more lines, across all files.
 
     copies counts the lines; first_file and first_line_no give the smallest
-    (log_file, line_no) holding the text.
+    (log_file, line_no) holding the text.  Lines are first counted by hash,
+    so only those whose hash repeats are grouped by their text.
     """
-    non_empty = lines.where(F.col("value") != "").select(
-        "value", F.struct("log_file", "line_no").alias("_at")
+    hashed = lines.where(F.col("value") != "").select(
+        "value", F.struct("log_file", "line_no").alias("_at"), F.xxhash64("value").alias("_hash")
     )
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_hash")
+    non_empty = hashed.join(sized_side(repeated), "_hash", "left_semi")
     grouped = non_empty.groupBy("value").agg(F.count(F.lit(1)).alias("copies"), F.min("_at").alias("_first"))
     return grouped.where(F.col("copies") >= 2).select(
         "value", "copies", F.col("_first.log_file").alias("first_file"), F.col("_first.line_no").alias("first_line_no")

@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from logscope.functions.metrics import COUNT_METRICS, paid_and_won
 from logscope.operators import ad_reports as ads
 from logscope.operators.partitions import partition_transform, tag_partitions
+from logscope.functions.sketches import approx_distinct
 from logscope.plans.common import materialize, output_dir, report_db_url
 from logscope.session import local_path
 from logscope.schema import AD_LOG_FIELD_NAMES, ad_log_schema
@@ -166,6 +167,14 @@ def app_name_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def app_name_backfill_hot_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of a log that one app dominates, with its filled app name."""
+    log = read_table(spark, data_dir, "hot_app_log").select("event_id", "appid", "appname")
+    return ads.app_name_backfill(log, app_dictionary(spark, data_dir), keep=("event_id",)).select(
+        "event_id", "appid", "appname_logged", "appname"
+    )
+
+
 def app_request_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        rules: str = "first_match") -> DataFrame:
     """Request funnel per app name from raw lines, written as text lines
@@ -199,12 +208,12 @@ def app_dict_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.app_dict_coverage(bid_log(spark, data_dir), app_dictionary(spark, data_dir))
 
 
-def approx_unique_devices_per_app(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-empty uuids per app id (HyperLogLog++ sketches,
-    merged across tasks, so memory per app is fixed)."""
+def approx_unique_devices_per_app(spark: SparkSession, data_dir: str, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct non-empty uuids per app id (HyperLogLog sketches of
+    2^``lg_k`` registers, merged across tasks, so memory per app is fixed)."""
     rows = ads.with_app_id(bid_log(spark, data_dir).select("appid", "uuid"))
     device = F.when(F.col("uuid") != "", F.col("uuid"))
-    return rows.groupBy("appid").agg(F.approx_count_distinct(device, rsd).cast("bigint").alias("approx_devices"))
+    return rows.groupBy("appid").agg(approx_distinct(device, lg_k).alias("approx_devices"))
 
 
 def approx_winprice_quantiles_per_province(spark: SparkSession, data_dir: str,

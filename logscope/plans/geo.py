@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logscope.functions.ip import ip_number, is_ipv4
+from logscope.functions.metrics import metric_amounts
+from logscope.functions.sketches import approx_distinct
 from logscope.functions.text import field
 from logscope.operators import geo
 from logscope.operators.frequency import top_n
@@ -125,11 +128,11 @@ def ip_distinct_addresses_per_province(spark: SparkSession, data_dir: str) -> Da
     )
 
 
-def approx_distinct_addresses_per_province(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct addresses per province (HyperLogLog++ per province)."""
+def approx_distinct_addresses_per_province(spark: SparkSession, data_dir: str, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct addresses per province (a HyperLogLog sketch each)."""
     looked_up = geo.range_lookup(hits(spark, data_dir).select("ip_num"), ip_rules(spark, data_dir))
     return looked_up.groupBy("province").agg(
-        F.approx_count_distinct("ip_num", rsd).cast("bigint").alias("approx_addresses")
+        approx_distinct(F.col("ip_num"), lg_k).alias("approx_addresses")
     )
 
 
@@ -169,3 +172,29 @@ def sql_over_views(spark: SparkSession, data_dir: str, statement: str = DEFAULT_
         "access_hits": hits(spark, data_dir).withColumn("bucket", F.shiftright("ip_num", geo.DEFAULT_BUCKET_BITS)),
     }
     return run_sql(spark, views, statement)
+
+
+def bid_log_location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged provinces against those the addresses lie in, with rows and spend.
+
+    Rows are added up per address before the lookup.  Addresses that are not
+    four numbers from 0 to 255 lie nowhere.
+    """
+    log = read_table(spark, data_dir, "bid_log")
+    spend = F.sum(metric_amounts()["Expense"])
+    per_address = log.groupBy(F.col("provincename").alias("logged_province"), "ip").agg(
+        F.count(F.lit(1)).alias("n"), spend.alias("spend")
+    )
+    placed = per_address.withColumn("ip_num", F.when(is_ipv4("ip"), ip_number("ip")))
+    located = geo.range_lookup(placed, ip_rules(spark, data_dir))
+    return located.groupBy("logged_province", F.col("province").alias("located_province")).agg(
+        F.sum("n").alias("n_rows"), F.coalesce(F.sum("spend"), F.lit(0.0)).alias("Expense")
+    )
+
+
+def access_log_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per client address: hits at most 30 minutes apart, with their pages."""
+    lines = read_table(spark, data_dir, "access_log_lines").select(
+        "value", field("value", "|", 0).alias("time"), field("value", "|", 3).alias("page")
+    )
+    return geo.visits(access_log_hits(lines, ("time", "page")))

@@ -501,3 +501,22 @@ APP_KPIS_DAILY = f"""
 SELECT substr(requestdate, 1, 10) AS day, filled AS appname, {_SQL_RULE_METRICS}
 FROM {_BACKFILLED} WHERE appid IS NOT NULL AND appid <> '' GROUP BY 1, 2
 """
+
+APP_NAME_BACKFILL_HOT_LOG = f"""
+SELECT event_id, l.appid, l.appname AS appname_logged,
+  CASE WHEN l.appname <> '' THEN l.appname ELSE coalesce(d.appname, '不明确') END AS appname
+FROM hot_app_log l LEFT JOIN ({APP_DICT_LOAD}) d ON l.appid = d.appid
+"""
+
+ACCESS_LOG_VISITS = f"""
+WITH h AS (
+  SELECT ip_num, split_part(value, '|', 1) AS t, split_part(value, '|', 4) AS page,
+    try_strptime(split_part(value, '|', 1), '%Y-%m-%d %H:%M:%S') AS ts
+  FROM access_log_lines JOIN ({ACCESS_LOG_IP_NUMBERS}) USING (log_file, line_no)
+), s AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY ip_num ORDER BY ts) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new
+  FROM h WHERE ts IS NOT NULL
+), v AS (SELECT *, sum(new) OVER (PARTITION BY ip_num ORDER BY ts RANGE UNBOUNDED PRECEDING) AS visit FROM s)
+SELECT ip_num, min(t) AS visit_start, max(t) AS visit_end, count(*) AS hits, count(DISTINCT page) AS pages
+FROM v GROUP BY ip_num, visit
+"""

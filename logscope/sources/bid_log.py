@@ -124,7 +124,7 @@ def parse_bid_log_strict(lines: DataFrame, keep: Sequence[str] = ()) -> DataFram
     validated in a filter, so the check runs even when later steps read only
     some columns.
     """
-    split = split_fields(clean_lines(lines), keep)
+    split = split_fields(lines, keep)
     fields = F.col(_FIELDS)
     bad = unparsable_fields(fields, STRICT_UNCHECKED)
     message = F.concat(
@@ -134,7 +134,7 @@ def parse_bid_log_strict(lines: DataFrame, keep: Sequence[str] = ()) -> DataFram
         F.col("value"),
     )
     valid = split.where(
-        F.when((F.size(fields) >= AD_LOG_WIDTH) & (F.size(bad) == 0), F.lit(True)).otherwise(F.raise_error(message))
+        F.when(is_clean("value") & (F.size(bad) == 0), F.lit(True)).otherwise(F.raise_error(message))
     )
 
     def typed(pos: int, name: str) -> Column:

@@ -17,31 +17,45 @@ from pyspark.sql.types import DataType
 JSON_KINDS: tuple[str, ...] = ("array", "boolean", "number", "object", "string")
 
 
-def parsed_object(value: Column | str) -> Column:
-    """The line as a VARIANT when it is one complete JSON object, else null."""
-    value = F.col(value) if isinstance(value, str) else value
-    parsed = F.try_parse_json(value)
-    # try_parse_json stops after the first complete value, so text after the
-    # closing brace is caught by looking at the line's last non-blank char.
-    ends_cleanly = F.regexp_extract(value, r"(\S)\s*\z", 1) == "}"
-    is_object = F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT"))
-    return F.when(is_object & ends_cleanly, parsed)
-
-
-def is_json_object(value: Column | str) -> Column:
-    """True when the line is exactly one complete JSON object.
-
-    Repeated keys are allowed here, as JSON allows them (the VARIANT parser
-    behind ``parsed_object`` rejects them).
+_MEMBERS = "map<string, variant>"
+_OBJECT_COLUMN = "_object"
+_LINE_KEY, _END_KEY = "~line", "~end"
+# Longer records than this may be beyond what a VARIANT holds.
+_LARGE_RECORD = 16 * 1024 * 1024
+
+
+def with_objects(lines: DataFrame, value: str = "value") -> DataFrame:
+    """``lines`` with a VARIANT of each line in ``_object``; null unless it is one JSON object.
+
+    The line is parsed as one member of a larger object with a closing member
+    after it, so whatever follows the line's own object, a second one
+    included, breaks the record.  Of repeated keys the last value counts.  A
+    valid record too large for a VARIANT fails the job rather than vanish.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    ends_cleanly = F.regexp_extract(value, r"(\S)\s*\z", 1) == "}"
-    return F.coalesce(F.json_object_keys(value).isNotNull() & ends_cleanly, F.lit(False))
+    spark = lines.sparkSession
+    wrapped = F.concat(F.lit(f'{{"{_LINE_KEY}":'), F.col(value), F.lit(f',"{_END_KEY}":0}}'))
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")  # read when the expression is analysed, below
+    try:
+        parsed = lines.withColumn("_record", F.try_parse_json(wrapped))
+        parsed.schema
+    finally:
+        spark.conf.set(setting, before)
+    members = F.col("_record").try_cast(_MEMBERS)
+    only = F.array_sort(F.map_keys(members)) == F.array(F.lit(_END_KEY), F.lit(_LINE_KEY))
+    line = members[_LINE_KEY]
+    is_object = F.startswith(F.schema_of_variant(line), F.lit("OBJECT"))
+    too_large = (F.col("_record").isNull() & (F.octet_length(value) > _LARGE_RECORD)
+                 & F.json_object_keys(F.col(value)).isNotNull())
+    found = F.when(too_large, F.raise_error(F.lit("JSON record too large to parse")).cast("variant")).when(
+        only & is_object, line)
+    return parsed.withColumn(_OBJECT_COLUMN, found).drop("_record")
 
 
 def corrupt_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_no", "value")) -> DataFrame:
     """Lines that are not exactly one complete JSON object; empty and cut-off lines included."""
-    return lines.where(~is_json_object("value")).select(*keep)
+    return with_objects(lines).where(F.col(_OBJECT_COLUMN).isNull()).select(*keep)
 
 
 def _kind(schema: Column) -> Column:
@@ -62,7 +76,7 @@ def field_inventory(lines: DataFrame) -> DataFrame:
     ``n_null`` those where it is null, and ``kinds`` lists the distinct kinds
     of its non-null values in the order of ``JSON_KINDS``.
     """
-    objects = lines.select(parsed_object("value").alias("obj")).where(F.col("obj").isNotNull())
+    objects = with_objects(lines).select(F.col(_OBJECT_COLUMN).alias("obj")).where(F.col("obj").isNotNull())
     entries = objects.select(F.explode(F.expr("cast(obj as map<string, variant>)")).alias("field", "v"))
     kinds = entries.select("field", _kind(F.schema_of_variant("v")).alias("kind"))
     summary = kinds.groupBy("field").agg(
@@ -80,7 +94,6 @@ def field_inventory(lines: DataFrame) -> DataFrame:
 
 
 _OBJECT = re.compile(r"\bOBJECT<")
-_MEMBERS = "map<string, variant>"
 
 
 def _spark_type(variant_type: str | None) -> DataType | None:
@@ -104,7 +117,8 @@ def infer_fields(lines: DataFrame, value: str = "value") -> list[tuple[str, Data
     Two small jobs: the distinct keys (as many as the schema has fields),
     then one aggregation that merges each key's value types over all lines.
     """
-    members = lines.select(parsed_object(value).cast(_MEMBERS).alias("_m")).where(F.col("_m").isNotNull())
+    members = (with_objects(lines, value).select(F.col(_OBJECT_COLUMN).cast(_MEMBERS).alias("_m"))
+               .where(F.col("_m").isNotNull()))
     keys = [r[0] for r in members.select(F.explode(F.map_keys("_m"))).distinct().orderBy(F.col("col")).collect()]
     if not keys:
         return []
@@ -122,7 +136,8 @@ def json_scan(lines: DataFrame, keep: tuple[str, ...] = ("line_no",),
     characters they hold.  Lines that are not one JSON object give no row.
     """
     chosen = fields if fields is not None else infer_fields(lines)
-    members = lines.select(*keep, parsed_object("value").cast(_MEMBERS).alias("_m")).where(F.col("_m").isNotNull())
+    members = (with_objects(lines).select(*keep, F.col(_OBJECT_COLUMN).cast(_MEMBERS).alias("_m"))
+               .where(F.col("_m").isNotNull()))
     columns = []
     for key, spark_type in chosen:
         member = F.col("_m")[key]

@@ -74,9 +74,9 @@ def test_strict_parse_fails_on_bad_numbers_and_short_lines(spark):
     good = bid_log.parse_bid_log_strict(lines_df(spark, [LINES["full"], LINES["long"]]))
     assert good.count() == 2
     assert dict(good.dtypes)["pw"] == "string"
-    for bad in ("bad_int",):
-        with pytest.raises(Exception):
-            bid_log.parse_bid_log_strict(lines_df(spark, [LINES[bad]])).select("sessionid").collect()
+    for bad in (LINES["bad_int"], "only,three,fields"):
+        with pytest.raises(Exception, match="strict load"):
+            bid_log.parse_bid_log_strict(lines_df(spark, [bad])).select("sessionid").collect()
 
 
 def test_strict_rejects_report_each_field(spark):

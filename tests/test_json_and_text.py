@@ -132,3 +132,13 @@ def test_repeated_keys_are_valid_json(spark):
     values = ['{"a": 1, "a": 2}', '{"a": {"b": 1, "b": 2}}', '{"a": 1', '{"a": 1} {"b": 2']
     got = sorted(r["line_no"] for r in json_lines.corrupt_lines(token_lines(spark, values)).collect())
     assert got == [3, 4]
+
+
+def test_a_line_holds_exactly_one_object(spark):
+    """Made-up records, most of them deliberately broken."""
+    good = ['{"a":1}', ' {"a":1} ', '{"a":1,"a":2}', '{"a":{"b":1,"b":null}}', "{}"]
+    bad = ['{"a":1} {"b":2}', '{"a":1}}', '{"a":1},{"b":2}', "{'a':1}", '{"a":"x\ty"}', '{"a":1},"b":2', "null", ""]
+    lines = spark.createDataFrame(list(enumerate(good + bad)), "line_no bigint, value string")
+    assert sorted(r["line_no"] for r in json_lines.corrupt_lines(lines).collect()) == [*range(len(good), len(good + bad))]
+    assert json_lines.json_scan(lines).count() == len(good)
+    assert {r["field"]: r["n_lines"] for r in json_lines.field_inventory(lines).collect()} == {"a": 4}

@@ -22,6 +22,8 @@ CASES = {
     "app_dict_publish": (ads.app_dict_publish, sql.APP_DICT_LOAD),
     "app_dict_conflicts": (ads.app_dict_conflicts, sql.APP_DICT_CONFLICTS),
     "app_name_backfill": (ads.app_name_backfill, sql.APP_NAME_BACKFILL),
+    "app_name_backfill_hot_log": (ads.app_name_backfill_hot_log, sql.APP_NAME_BACKFILL_HOT_LOG),
+    "access_log_visits": (geo.access_log_visits, sql.ACCESS_LOG_VISITS),
     "app_request_funnel": (ads.app_request_funnel, sql.APP_REQUEST_FUNNEL),
     "app_request_funnel_sql": (ads.app_request_funnel_sql, sql.APP_REQUEST_FUNNEL_SQL),
     "app_kpis": (ads.app_kpis, sql.APP_KPIS),
