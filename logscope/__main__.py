@@ -1,8 +1,9 @@
 """Run one job from the command line.
 
-    python -m logscope JOB DATA_DIR [--output PATH] [--show N]
+    python -m logscope JOB DATA_DIR [--set NAME=VALUE ...] [--output PATH] [--show N]
 
-DATA_DIR is a folder of ``<table>.parquet`` inputs.  The result is printed
+DATA_DIR is a folder of ``<table>.parquet`` inputs.  ``--set`` passes one of
+the job's own parameters, such as ``db_url`` or ``out_dir``.  The result is printed
 (``--show`` rows) and, with ``--output``, written as Parquet.  Use
 ``python -m logscope --list`` for the job names.
 """
@@ -36,10 +37,23 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def job_settings(job: Callable[..., DataFrame], given: list[str]) -> dict[str, str | int]:
+    """Parameters of ``job`` from NAME=VALUE texts; those with a whole-number default become one."""
+    optional = dict(list(inspect.signature(job).parameters.items())[2:])
+    settings: dict[str, str | int] = {}
+    for item in given:
+        name, equals, value = item.partition("=")
+        if name not in optional or not equals:
+            raise ValueError(f"{item!r} is not NAME=VALUE with a name among {', '.join(optional) or 'none'}")
+        settings[name] = int(value) if isinstance(optional[name].default, int) else value
+    return settings
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m logscope", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--list", action="store_true", help="list the job names")
@@ -50,8 +64,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing DATA_DIR; see --list")
-    spark = build_session()
-    result = available[args.job](spark, args.data_dir)
+    job = available[args.job]
+    try:
+        settings = job_settings(job, args.set)
+    except ValueError as wrong:
+        parser.error(str(wrong))
+    result = job(build_session(), args.data_dir, **settings)
     if args.output:
         result.write.parquet(args.output)
     result.show(args.show, truncate=False)

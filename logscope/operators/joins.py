@@ -1,9 +1,8 @@
 """Choosing how a small side of a join travels.
 
 A dimension (the app dictionary, the exploded IP ranges) is broadcast only
-after counting it: one small job counts at most ``max_rows + 1`` rows, and
-the side is broadcast when the count stays within ``max_rows``.  A larger
-side is hinted for a sort-merge join instead, where adaptive execution
+after measuring it: one job adds up its rows and their size as text, and the
+side is broadcast when both stay within bounds.  A larger side is hinted for a sort-merge join instead, where adaptive execution
 splits partitions made hot by a busy key.  The decision does not depend on
 file-size estimates, which say nothing about how many rows an aggregate or
 an explode will produce.
@@ -14,17 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast by default: rows of a few tens of bytes, so
-# tens of MB per executor at most.
+# Largest dimension that is broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 128 << 20
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Count ``df`` (stopping after ``max_rows + 1`` rows) and say whether it is small."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                   max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Add up the rows of ``df`` and their bytes as text, and say whether both are within bounds."""
+    width = F.octet_length(F.to_json(F.struct("*")))
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
 
 
 def sized_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for a broadcast join when it has at most ``max_rows``
-    rows, and for a sort-merge join otherwise."""
+    """``df`` marked for a broadcast join when it is small, and for a sort-merge join otherwise."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df.hint("merge")

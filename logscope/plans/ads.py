@@ -8,6 +8,7 @@ checkpoint folder; pass explicit ones to publish elsewhere.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 import pandas as pd
@@ -20,21 +21,21 @@ from logscope.operators import ad_reports as ads
 from logscope.operators.partitions import partition_transform, tag_partitions
 from logscope.functions.sketches import approx_distinct
 from logscope.plans.common import materialize, output_dir, report_db_url
-from logscope.session import local_path
-from logscope.schema import AD_LOG_FIELD_NAMES, ad_log_schema
+from logscope.schema import AD_LOG_FIELD_NAMES, LONGITUDE_ALIASES, ad_log_schema
+from logscope.session import local_path, require_local, shared_dir
 from logscope.sinks import files, jdbc, key_value, report_store
 from logscope.sources import bid_log as bid_log_source
 from logscope.sources.dictionaries import app_dict_conflicts as dict_conflicts
 from logscope.sources.dictionaries import app_dict_load as dict_load
-from logscope.sources.tables import read_table
+from logscope.sources.tables import read_table, text_scan
 
 PROVINCE_POS = AD_LOG_FIELD_NAMES.index("provincename")
 CITY_POS = AD_LOG_FIELD_NAMES.index("cityname")
 
 
 def bid_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed bid log table."""
-    return read_table(spark, data_dir, "bid_log")
+    """The typed bid log table; older copies name the longitude differently."""
+    return read_table(spark, data_dir, "bid_log").withColumnsRenamed(dict.fromkeys(LONGITUDE_ALIASES, "longitude"))
 
 
 def bid_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +63,29 @@ def bid_log_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.schema(ad_log_schema()).parquet(path)
 
 
+def bid_log_strict_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load cleaned lines into the typed bid log and store it as Parquet.
+
+    A line that is too short or holds a bad number fails the job, with the
+    line in the message; ``pw`` and ``ph`` stay text.
+    """
+    path = output_dir(spark, "bid_log_strict_load", out_dir)
+    parsed = bid_log_source.parse_bid_log_strict(read_table(spark, data_dir, "cleaned_bid_lines"))
+    parsed.write.parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)
+
+
+def bid_log_files_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the raw log files in folder ``data_dir`` into the typed bid log.
+
+    With ``out_dir`` named ``<folder>/bid_log.parquet``, the other jobs read
+    the result from that folder.
+    """
+    path = output_dir(spark, "bid_log_files_to_parquet", out_dir)
+    bid_log_source.parse_bid_log(text_scan(spark, data_dir)).write.parquet(path)
+    return spark.read.schema(ad_log_schema()).parquet(path)
+
+
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines parsed the way ``bid_log_to_parquet`` stores them."""
     return bid_log_source.parse_bid_log(bid_log_lines(spark, data_dir))
@@ -120,8 +144,13 @@ def merge_daily_report(spark: SparkSession, log: DataFrame, store_path: str) ->
 
 
 def region_kpis_daily_merge(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
-    """Keep a stored daily regional report current: each load replaces its days."""
-    path = output_dir(spark, "region_kpis_daily_store", store_path)
+    """Keep a stored daily regional report current: each load replaces its days.
+
+    Without a ``store_path`` each input folder has a store of its own, kept
+    for as long as the application runs.
+    """
+    name = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    path = store_path or f"{shared_dir(spark)}/logscope/region_kpis_daily_store/{name}"
     return merge_daily_report(spark, bid_log(spark, data_dir), path)
 
 
@@ -148,9 +177,12 @@ def app_dict_publish(spark: SparkSession, data_dir: str,
                      store_dir: str | None = None) -> DataFrame:
     """Publish the app dictionary to a key-value store and return the pairs.
 
-    Without a ``client_factory`` the pairs go to a folder-backed store under
-    the shared folder.
+    Without a ``client_factory`` the pairs go to a folder-backed store in
+    ``store_dir``, a folder mounted on every executor; local sessions may
+    leave out both.
     """
+    if client_factory is None and store_dir is None:
+        require_local(spark, "client_factory or store_dir")
     pairs = materialize(app_dictionary(spark, data_dir))
     factory = client_factory or key_value.directory_store_factory(
         local_path(output_dir(spark, "app_dict_store", store_dir))

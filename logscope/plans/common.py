@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logscope.session import fresh_dir, local_path, shared_dir
+from logscope.session import fresh_dir, local_path, require_local, shared_dir
 from logscope.sinks.jdbc import embedded_derby_url
 
 
@@ -14,9 +14,11 @@ def output_dir(spark: SparkSession, job: str, given: str | None) -> str:
 
 
 def report_db_url(spark: SparkSession, given: str | None) -> str:
-    """``given``, or an embedded Derby database kept in the checkpoint folder
-    (local sessions only: embedded Derby needs a local disk)."""
-    return given or embedded_derby_url(local_path(f"{shared_dir(spark)}/logscope/report_db"))
+    """``given``, or in a local session an embedded Derby database in the checkpoint folder."""
+    if given:
+        return given
+    require_local(spark, "db_url")
+    return embedded_derby_url(local_path(f"{shared_dir(spark)}/logscope/report_db"))
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -149,11 +149,17 @@ def top_client_addresses(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 
 DEFAULT_STATEMENT = """
-SELECT r.province, COUNT(*) AS hits, COUNT(DISTINCT h.ip_num) AS addresses
-FROM access_hits h
-JOIN ip_rule_blocks r
-  ON h.bucket = r.bucket AND h.ip_num BETWEEN r.start_num AND r.end_num
-GROUP BY r.province
+WITH visited AS (
+  SELECT r.province, COUNT(*) AS hits, COUNT(DISTINCT h.ip_num) AS addresses
+  FROM access_hits h
+  JOIN ip_rule_blocks r
+    ON h.bucket = r.bucket AND h.ip_num BETWEEN r.start_num AND r.end_num
+  GROUP BY r.province
+), requested AS (
+  SELECT provincename, COUNT(*) AS ad_requests FROM bid_log GROUP BY provincename
+)
+SELECT v.province, v.hits, v.addresses, COALESCE(q.ad_requests, 0) AS ad_requests
+FROM visited v LEFT JOIN requested q ON v.province = q.provincename
 """
 
 

@@ -8,7 +8,7 @@ restated here with DuckDB's own string functions.
 
 from __future__ import annotations
 
-from logscope.schema import AD_LOG_FIELD_NAMES, field_type, numeric_fields
+from logscope.schema import AD_LOG_FIELD_NAMES, STRICT_UNCHECKED, field_type, numeric_fields
 
 # ------------------------------------------------------------------ shared fragments
 
@@ -475,7 +475,8 @@ REGION_KPIS_FROM_LINES = RUNNING_REGION_KPIS_STREAM
 
 # What the default statement of the SQL-over-views job computes.
 SQL_OVER_VIEWS = f"""
-SELECT r.province, CAST(count(*) AS BIGINT) AS hits, CAST(count(DISTINCT h.ip_num) AS BIGINT) AS addresses
+SELECT r.province, CAST(count(*) AS BIGINT) AS hits, CAST(count(DISTINCT h.ip_num) AS BIGINT) AS addresses,
+       (SELECT CAST(count(*) AS BIGINT) FROM bid_log b WHERE b.provincename = r.province) AS ad_requests
 FROM {_HITS} h JOIN {_RULES} r ON h.ip_num BETWEEN r.start_num AND r.end_num
 GROUP BY r.province
 """
@@ -497,6 +498,13 @@ SELECT {', '.join(_typed_field_sql(pos, name) for pos, name in enumerate(AD_LOG_
 FROM (SELECT string_split(value, ',') AS f FROM bid_log_lines) WHERE len(f) >= 85
 """
 
+# The strict load of cleaned lines, which leaves the screen size as text.
+BID_LOG_STRICT_LOAD = f"""
+SELECT {', '.join(f"{_field(pos)} AS {name}" if name in STRICT_UNCHECKED else _typed_field_sql(pos, name)
+                  for pos, name in enumerate(AD_LOG_FIELD_NAMES))}
+FROM (SELECT string_split(value, ',') AS f FROM cleaned_bid_lines)
+"""
+
 APP_KPIS_DAILY = f"""
 SELECT substr(requestdate, 1, 10) AS day, filled AS appname, {_SQL_RULE_METRICS}
 FROM {_BACKFILLED} WHERE appid IS NOT NULL AND appid <> '' GROUP BY 1, 2

@@ -2,7 +2,7 @@
 
 Jobs that write files (sinks, stream checkpoints, merged report tables) put
 them under the cluster's shared checkpoint folder, ``spark.checkpoint.dir``
-(or a folder in the session's warehouse when that is not set).
+(or, in a local session without one, a folder in its warehouse).
 On a cluster that folder is on shared storage, so a lost executor or a
 restarted driver still finds what was written.
 """
@@ -41,20 +41,27 @@ def build_session(master: str | None = None, app_name: str = "logscope",
     return builder.getOrCreate()
 
 
+def require_local(spark: SparkSession, missing: str) -> None:
+    """Fail on a cluster, where the default of ``missing`` would be one machine's disk."""
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"{missing} must be given on a cluster ({master}): its default is a local folder")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
     This is the SparkContext's checkpoint folder: the folder named by
     ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``) plus a
     subfolder of this application, so two applications sharing the setting
-    never write into each other's outputs or databases.  When the session
-    names no folder, one inside the session's warehouse
-    (``spark.sql.warehouse.dir``), the shared location tables already live
-    in, is used, so checkpoints never land on one machine's local disk.
+    never write into each other's outputs or databases.  A local session
+    that names no folder gets one inside its warehouse; on a cluster, where
+    that may be one machine's disk, the setting is required.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
+        require_local(spark, "spark.checkpoint.dir")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_logscope_checkpoints")
         path = sc.getCheckpointDir()

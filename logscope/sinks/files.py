@@ -81,45 +81,18 @@ def write_hash_buckets(df: DataFrame, path: str, key: str, buckets: int, line: C
     df.repartition(max(buckets, 1), key).select(line.alias("value")).write.mode(mode).text(path)
 
 
-def bucket_keys(spark: SparkSession, keys: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Give each of ``buckets`` distinct ``key`` values a hash slot of its own.
-
-    Returns (``_slot_key``, ``_slot``) where hash partitioning of ``_slot`` into
-    ``buckets`` partitions sends every value to a different partition: a
-    perfect hash for a small, counted set of keys.  Values are numbered in
-    key order (one task over ``buckets`` rows) and matched with the smallest
-    integer whose hash lands in that partition.
-    """
-    numbered = keys.select(key).distinct().withColumn(
-        "_bucket", F.row_number().over(Window.orderBy(key)) - 1
-    )
-    span = 64 * buckets
-    while True:
-        slots = (
-            spark.range(0, span)
-            .select(F.col("id").alias("_slot"), F.pmod(F.hash(F.col("id")), F.lit(buckets)).alias("_bucket"))
-            .groupBy("_bucket")
-            .agg(F.min("_slot").alias("_slot"))
-        )
-        if slots.count() == buckets:
-            break
-        span *= 4
-    return numbered.join(slots, "_bucket").select(F.col(key).alias("_slot_key"), "_slot")
-
-
 def write_bucket_per_key(df: DataFrame, path: str, key: str, line: Column, mode: str = "errorifexists") -> int:
-    """Write text lines into exactly one hash bucket, and so one file, per
-    distinct ``key`` value; returns the number of buckets.
+    """Write text lines into exactly one bucket, and so one file, per distinct
+    ``key`` value; returns the number of buckets.
 
-    The distinct keys are counted first (they must be few: provinces, not
-    users); each gets a collision-free slot from ``bucket_keys``, and the
-    rows are hash-partitioned on that slot into as many partitions as keys.
+    The distinct keys are numbered in one task, which handles as many rows as
+    there are files to write.
     """
-    spark = df.sparkSession
-    buckets = max(df.select(key).distinct().count(), 1)
-    slots = F.broadcast(bucket_keys(spark, df, key, buckets))
-    keyed = df.join(slots, F.col(key).eqNullSafe(F.col("_slot_key")), "inner")
-    keyed.repartition(buckets, "_slot").select(line.alias("value")).write.mode(mode).text(path)
+    keys = df.select(F.col(key).alias("_key")).distinct()
+    numbered = keys.withColumn("_bucket", F.row_number().over(Window.orderBy("_key")) - 1)
+    buckets = max(keys.count(), 1)
+    keyed = df.join(numbered, F.col(key).eqNullSafe(F.col("_key")))
+    keyed.repartitionById(buckets, "_bucket").select(line.alias("value")).write.mode(mode).text(path)
     return buckets
 
 

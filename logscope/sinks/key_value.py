@@ -7,13 +7,15 @@ on the executor; a client needs ``set(key, value)`` and may offer
 store unchanged, and keys not written are left alone.
 
 ``DirectoryKeyValueStore`` is a store kept as one file per key in a shared
-folder, for tests and for clusters without a key-value service;
+folder, for local runs and for folders mounted on every executor;
 ``redis_client_factory`` builds clients for a Redis server when the
 ``redis`` package is installed.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 import tempfile
 from collections.abc import Callable, Iterable
@@ -63,20 +65,23 @@ class DirectoryKeyValueStore:
     """A key-value store kept as one file per key under ``root``.
 
     Each ``set`` replaces the key's file atomically, so concurrent writers
-    and reruns are safe.  File names are the hex of the UTF-8 key.
+    and reruns are safe.  A file is named by the hash of its key and holds
+    the key and its value, so keys may be of any length.
     """
 
     def __init__(self, root: str) -> None:
+        if "://" in root:
+            raise ValueError(f"not a mounted folder: {root}")
         self.root = root
         os.makedirs(root, exist_ok=True)
 
     def _path(self, key: str) -> str:
-        return os.path.join(self.root, key.encode("utf-8").hex() or "_")
+        return os.path.join(self.root, hashlib.sha256(key.encode()).hexdigest())
 
     def set(self, key: str, value: str) -> None:
         fd, tmp = tempfile.mkstemp(dir=self.root, prefix=".tmp-")
         with os.fdopen(fd, "w", encoding="utf-8") as fh:
-            fh.write(value)
+            json.dump([key, value], fh)
         os.replace(tmp, self._path(key))
 
     def mset(self, mapping: dict[str, str]) -> None:
@@ -85,19 +90,19 @@ class DirectoryKeyValueStore:
 
     def get(self, key: str) -> str | None:
         try:
-            with open(self._path(key), encoding="utf-8") as fh:
-                return fh.read()
+            return self._read(self._path(key))[1]
         except FileNotFoundError:
             return None
 
     def items(self) -> list[tuple[str, str]]:
-        out = []
-        for name in sorted(os.listdir(self.root)):
-            if name.startswith(".tmp-"):
-                continue
-            key = "" if name == "_" else bytes.fromhex(name).decode("utf-8")
-            out.append((key, self.get(key) or ""))
-        return out
+        names = [name for name in os.listdir(self.root) if not name.startswith(".tmp-")]
+        return sorted(self._read(os.path.join(self.root, name)) for name in names)
+
+    @staticmethod
+    def _read(path: str) -> tuple[str, str]:
+        with open(path, encoding="utf-8") as fh:
+            key, value = json.load(fh)
+        return key, value
 
     def close(self) -> None:
         return None

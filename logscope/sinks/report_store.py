@@ -1,39 +1,30 @@
 """A stored daily report that each load merges into, replacing only its days.
 
-The table is Parquet partitioned by day.  A merge writes the new rows with
-dynamic partition overwrite: Spark replaces exactly the day folders present
-in the new rows and leaves every other day as it was, so loading the same
-input twice, or loading the days in several runs, gives the same table.
+Every load adds a folder of its own and changes no earlier one.  A day's rows
+are those of the last load that holds the day, so loading the same input
+twice, or loading the days in several runs, gives the same table, and nobody
+reads a half-replaced day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import time
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-DAY_FOLDER = "day_part"
+LOAD = "load"
 
 
-def _folder_value(day: str) -> Column:
-    # '' and null days would share Hive's default folder; a prefix keeps
-    # every non-null day (the empty one included) in a folder of its own.
-    return F.concat(F.lit("d"), F.col(day))
+def merge_days(rows: DataFrame, path: str) -> None:
+    """Replace the stored rows of every day present in ``rows`` with ``rows``."""
+    rows.write.parquet(f"{path}/{LOAD}={time.time_ns():020d}")
 
 
-def merge_days(rows: DataFrame, path: str, day: str = "day") -> None:
-    """Replace the stored rows of every day present in ``rows`` with ``rows``."""
-    staged = rows.withColumn(DAY_FOLDER, _folder_value(day))
-    (
-        staged.repartition(DAY_FOLDER)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY_FOLDER)
-        .parquet(path)
-    )
-
-
-def read_days(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The stored table, without its folder column."""
-    full = StructType(list(schema.fields) + [StructField(DAY_FOLDER, StringType(), True)])
-    return spark.read.schema(full).parquet(path).drop(DAY_FOLDER)
+def read_days(spark: SparkSession, path: str, schema: StructType, day: str = "day") -> DataFrame:
+    """The stored table: of each day the rows of its last load."""
+    full = StructType([*schema.fields, StructField(LOAD, StringType())])
+    last = F.max(LOAD).over(Window.partitionBy(day))
+    stored = spark.read.schema(full).parquet(path).withColumn("_last", last)
+    return stored.where(F.col(LOAD) == F.col("_last")).drop(LOAD, "_last")

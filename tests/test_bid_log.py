@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 from logscope.operators import quality
+from logscope.plans import ads
 from logscope.schema import AD_LOG_FIELD_NAMES, AD_LOG_WIDTH, field_type
 from logscope.sources import bid_log
 
@@ -125,3 +126,29 @@ def test_duplicate_lines(spark):
     )
     rows = [tuple(r) for r in quality.duplicate_lines(df).collect()]
     assert rows == [("x", 3, "a.log", 9)]
+
+
+def test_raw_files_become_the_typed_table(spark, tmp_path):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    (logs / "a.log").write_text("\n".join([LINES["full"], LINES["short"]]))
+    (logs / "b.log").write_text(make_line(provincename="P", appid="a1"))
+    table = ads.bid_log_files_to_parquet(spark, str(logs), str(tmp_path / "bid_log.parquet"))
+    assert sorted(r["provincename"] for r in table.collect()) == ["P", "x"]
+    assert ads.region_kpis_daily(spark, str(tmp_path)).count() == 2
+
+
+def test_older_names_of_the_longitude_are_read(spark, tmp_path):
+    spark.createDataFrame([("1.5", "x")], "long1 string, appid string").write.parquet(str(tmp_path / "bid_log.parquet"))
+    assert ads.bid_log(spark, str(tmp_path)).columns == ["longitude", "appid"]
+
+
+def test_daily_report_is_kept_from_one_load_to_the_next(spark, tmp_path):
+    bid_log.parse_bid_log(lines_df(spark, [make_line(requestdate="2026-03-01 10:00:00")])).write.parquet(
+        str(tmp_path / "bid_log.parquet"))
+    ads.region_kpis_daily_merge(spark, str(tmp_path))
+    bid_log.parse_bid_log(lines_df(spark, [make_line(requestdate="2026-03-02 10:00:00")])).write.mode(
+        "overwrite").parquet(str(tmp_path / "bid_log.parquet"))
+    spark.catalog.clearCache()
+    assert sorted(r["day"] for r in ads.region_kpis_daily_merge(spark, str(tmp_path)).collect()) == [
+        "2026-03-01", "2026-03-02"]

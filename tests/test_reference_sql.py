@@ -13,6 +13,7 @@ from tests.conftest import duck_rows, plan_text, rows_of
 
 CASES = {
     "region_kpis": (ads.region_kpis, sql.REGION_KPIS),
+    "bid_log_strict_load": (ads.bid_log_strict_load, sql.BID_LOG_STRICT_LOAD),
     "region_kpis_first_match": (ads.region_kpis_first_match, sql.REGION_KPIS_FIRST_MATCH),
     "ad_metric_flags": (ads.ad_metric_flags, sql.AD_METRIC_FLAGS),
     "region_kpis_daily": (ads.region_kpis_daily, sql.REGION_KPIS_DAILY),

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
+from logscope.plans.common import report_db_url
+from logscope.session import shared_dir
 from logscope.sinks import files, jdbc, key_value, report_store
 
 
@@ -129,8 +133,19 @@ def test_one_hash_bucket_per_key(spark, tmp_path):
     assert back.count() == 62
 
 
-def test_bucket_slots_are_collision_free(spark):
-    keys = spark.createDataFrame([(f"k{i}",) for i in range(200)], "k string")
-    slots = files.bucket_keys(spark, keys, "k", 200)
-    parts = slots.select(F.pmod(F.hash("_slot"), F.lit(200)).alias("p")).distinct().count()
-    assert slots.count() == 200 and parts == 200
+def test_folder_store_takes_long_keys_and_only_mounted_folders(tmp_path):
+    store = key_value.DirectoryKeyValueStore(str(tmp_path / "kv"))
+    store.mset({"k" * 5000: "long", "": "empty"})
+    assert store.get("k" * 5000) == "long" and store.get("k") is None
+    assert store.items() == [("", "empty"), ("k" * 5000, "long")]
+    with pytest.raises(ValueError, match="mounted"):
+        key_value.DirectoryKeyValueStore("hdfs://nodes/kv")
+
+
+def test_local_defaults_are_refused_on_a_cluster():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="db_url"):
+        report_db_url(cluster, None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(cluster)
+    assert report_db_url(cluster, "jdbc:some:db") == "jdbc:some:db"
