@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from logscope.functions.metrics import COUNT_METRICS, paid_and_won
 from logscope.operators import ad_reports as ads
+from logscope.operators.devices import device_identities
 from logscope.operators.partitions import partition_transform, tag_partitions
 from logscope.functions.sketches import approx_distinct
 from logscope.plans.common import materialize, output_dir, report_db_url
@@ -248,6 +249,11 @@ def approx_unique_devices_per_app(spark: SparkSession, data_dir: str, lg_k: int
     return rows.groupBy("appid").agg(approx_distinct(device, lg_k).alias("approx_devices"))
 
 
+def device_identity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every identifier of the bid log with its device."""
+    return device_identities(bid_log(spark, data_dir))
+
+
 def approx_winprice_quantiles_per_province(spark: SparkSession, data_dir: str,
                                            accuracy: int = 10000) -> DataFrame:
     """Estimated median and 95th percentile of winning prices per province,
