@@ -27,9 +27,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a main language among those the corpus is labelled with."""
-    found = language_mixture(learn_languages(docs), F.col("text"))
-    return docs.where(found["score"] >= MIN_LANGUAGE_SCORE)
+    """Documents with a main language among those the corpus is labelled with.
+
+    If nothing is labelled, no language is unknown: whatever has a letter stays.
+    """
+    model = learn_languages(docs)
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_mixture(model, F.col("text"))
+    return docs.where(found["known"] & (found["score"] >= MIN_LANGUAGE_SCORE))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,6 +5,10 @@ document, expectation-maximisation estimates in what proportions the
 languages produced its trigrams.  A further language is accepted only if it
 raises the likelihood by more than a penalty that grows with the log of the
 text's length, so stray words of another language do not make a mixture.
+
+The proportions only compare the languages with each other.  Whether a text is
+in any of them is told by how likely its trigrams are, measured against the
+labelled texts of the languages found.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from logscope.sources.tables import read_table
 BUCKETS = 1 << 15  # trigram hashes are folded to so many
 STEPS = 15  # of expectation-maximisation
 UNDETERMINED = "und"
+MISFIT = 1.0  # log-likelihood a trigram that a text may lack against labelled ones
+SHORT_MISFIT = 10.0  # and what it may lack besides, over the root of its trigrams
 GAP = 32  # stands for whatever is between two words
 
 
@@ -49,10 +55,11 @@ def trigrams(text: str | None) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Trigram probabilities (buckets x languages)."""
+    """Trigram probabilities (buckets x languages) and the mean log-likelihood of labelled trigrams."""
 
     names: list[str]
     likelihood: np.ndarray
+    typical: np.ndarray
 
     def fit(self, grams: np.ndarray, counts: np.ndarray, chosen: list[int]) -> tuple[np.ndarray, float]:
         """Proportions of the ``chosen`` languages and the log-likelihood they reach."""
@@ -66,11 +73,11 @@ class LanguageModel:
                     break
         return share, float(counts @ np.log(p @ share))
 
-    def mixture(self, text: str | None) -> tuple[list[tuple[str, float]], float]:
-        """Languages of a text with their proportions, largest first, and the score of the first."""
+    def mixture(self, text: str | None) -> tuple[list[tuple[str, float]], float, bool]:
+        """Languages of a text with their proportions, largest first, the score of the first, and if they fit."""
         all_grams = trigrams(text)
         if not len(all_grams) or not self.names:
-            return [], 0.0
+            return [], 0.0, False
         grams, counts = np.unique(all_grams, return_counts=True)
         everyone = list(range(len(self.names)))
         share, best = self.fit(grams, counts, everyone)
@@ -88,7 +95,10 @@ class LanguageModel:
             chosen, shares, reached = more, more_shares, more_reached
         ranked = sorted(zip(shares.tolist(), chosen), key=lambda x: (-x[0], self.names[x[1]]))
         certain = 1.0 if len(chosen) > 1 else 1 / float(np.exp(np.minimum(alone - alone[first], 0)).sum())
-        return [(self.names[k], s) for s, k in ranked], min(1.0, ranked[0][0] * certain)
+        expected = shares @ (self.typical[chosen] + np.log(np.maximum(shares, 1e-9)))
+        misfit = expected - reached / len(all_grams)
+        known = bool(misfit <= MISFIT + SHORT_MISFIT / np.sqrt(len(all_grams)))
+        return [(self.names[k], s) for s, k in ranked], min(1.0, ranked[0][0] * certain), known
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,22 +131,30 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     counts = np.full((BUCKETS, len(names)), 0.5)
     place = {name: k for k, name in enumerate(names)}
     np.add.at(counts, (rows.column("bucket").to_numpy(), [place[x] for x in langs]), rows.column("n").to_numpy())
-    return LanguageModel(names, counts / counts.sum(axis=0))
+    total = counts.sum(axis=0)
+    # Each trigram is judged by the others, or few texts would seem to fit better than any new one.
+    seen = counts - 0.5
+    typical = (seen * np.log(np.maximum(seen - 0.5, 0.5) / total)).sum(axis=0) / np.maximum(seen.sum(axis=0), 1)
+    return LanguageModel(names, counts / total, typical)
 
 
 def language_mixture(model: LanguageModel, text: Column | str) -> Column:
-    """Struct of lang_pred, score and languages (name and proportion) of a text column."""
+    """Struct of lang_pred, score, languages (name and proportion) and known of a text column.
+
+    known tells if the text is in the languages found, and not in one that the model lacks.
+    """
     def predict(texts: pa.Array) -> pa.Array:
         found = [model.mixture(t.as_py()) for t in texts]
-        mixtures = [[{"lang": name, "share": share} for name, share in mix] for mix, _ in found]
+        mixtures = [[{"lang": name, "share": share} for name, share in mix] for mix, _, _ in found]
         return pa.StructArray.from_arrays(
-            [pa.array([mix[0][0] if mix else UNDETERMINED for mix, _ in found], pa.string()),
-             pa.array([score for _, score in found], pa.float64()),
-             pa.array(mixtures, pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())])))],
-            names=["lang_pred", "score", "languages"])
+            [pa.array([mix[0][0] if mix else UNDETERMINED for mix, _, _ in found], pa.string()),
+             pa.array([score for _, score, _ in found], pa.float64()),
+             pa.array(mixtures, pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))),
+             pa.array([known for _, _, known in found], pa.bool_())],
+            names=["lang_pred", "score", "languages", "known"])
 
     return F.arrow_udf(predict, "lang_pred string, score double, "
-                                "languages array<struct<lang: string, share: double>>")(text)
+                                "languages array<struct<lang: string, share: double>>, known boolean")(text)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
@@ -148,7 +166,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     score 0.  Rows map one to one; other columns are ignored.
     """
     return (docs.select(F.col(id_col), language_mixture(model, F.col(text_col)).alias("found"))
-            .select(id_col, "found.*"))
+            .select(id_col, "found.lang_pred", "found.score", "found.languages"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

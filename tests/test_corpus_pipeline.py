@@ -1,0 +1,33 @@
+"""Which documents the stages of the corpus pipeline keep."""
+
+from __future__ import annotations
+
+import random
+
+from corpus_pipeline import keep_known_languages
+
+# Words of languages made up for the test.
+WORDS = {"xx": "lorra mesta quen dovi palu reno".split(), "yy": "strog hjelk vurt brønk skag plim".split(),
+         "zz": "itzu awokke fyxi ubbaj eghod cumwi".split()}
+SCHEMA = "doc_id long, text string, lang string"
+
+
+def sentence(rng, lang, n=40):
+    return " ".join(rng.choices(WORDS[lang], k=n)).capitalize() + "."
+
+
+def kept(spark, rows):
+    return {r["doc_id"] for r in keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "").collect()}
+
+
+def test_texts_in_unlearned_languages_go(spark):
+    rng = random.Random(4)
+    labelled = [(i, sentence(rng, lang, rng.choice([3, 40, 400])), lang) for i, lang in enumerate(["xx", "yy"] * 40)]
+    known = [(100, sentence(rng, "xx"), None), (101, sentence(rng, "xx") + " " + sentence(rng, "yy"), None)]
+    unknown = [(200, sentence(rng, "zz"), None), (201, sentence(rng, "zz", 4000), None), (202, "漢字仮名交じり文 " * 30, None),
+               (203, "123 !!", None), (204, None, None)]
+    assert kept(spark, labelled + known + unknown) == {i for i, _, _ in labelled + known}
+
+
+def test_without_labels_texts_with_letters_stay(spark):
+    assert kept(spark, [(1, "Some words.", None), (2, "漢字", None), (3, "123 !!", None), (4, "", None), (5, None, None)]) == {1, 2}
