@@ -163,7 +163,8 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     keys = first.select(F.explode(F.array_distinct("keys")).alias("key"), F.col("first").alias("id"))
     places = shared_keys(keys).checkpoint()
     runs = (rows.join(places.select("id").distinct(), "id", "left_semi")
-            .select("id", F.arrow_udf(_runs, "binary")("text").alias("runs")))
+            .select("id", F.arrow_udf(_runs, "binary")("text").alias("runs"))
+            .distinct())  # a repeated row is compared once
     links = in_blocks(places.join(runs, "id")).select("key", "left", "right", "id", "runs")
     groups = connected_components(links.mapInArrow(_link, "a long, b long"))
     group = F.coalesce("component", "first", "id")

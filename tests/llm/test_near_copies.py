@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from logscope.llm import blocks
+from logscope.llm import blocks, near_copies
 from logscope.llm.near_copies import RUN, near_copy_groups, without_near_copies
 from logscope.llm.near_vectors import closest_points, shortest_steps, vector_groups
 from logscope.operators.components import connected_components
@@ -61,6 +61,23 @@ def test_documents(spark, bucket_size):
     assert left.count() == len(set(expected.values())) + 3
 
 
+def test_repeated_rows_are_compared_once(spark, monkeypatch):
+    link = near_copies._link
+
+    def link_single_rows(batches):
+        batches = list(batches)
+        rows = [tuple(r[c] for c in ("key", "left", "right", "id", "runs")) for b in batches for r in b.to_pylist()]
+        assert len(rows) == len(set(rows)), "a row is compared with itself"
+        yield from link(iter(batches))
+
+    monkeypatch.setattr(near_copies, "_link", link_single_rows)
+    words = [f"w{i}" for i in range(60)]
+    # Id 1 also has a second text, whose near copy is found as well.
+    rows = [(1, " ".join(words))] * 50 + [(2, " ".join(words[:-1])), (1, " ".join(words[::-1])), (3, " ".join(words[:0:-1]))]
+    got = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows) and {r["group_id"] for r in got} == {1}
+
+
 def test_vectors(spark, bucket_size):
     rng = np.random.default_rng(5)
     rows = []
