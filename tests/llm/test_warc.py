@@ -6,6 +6,7 @@ import glob
 
 import zstandard
 
+from logscope.llm import warc
 from logscope.llm.warc import payload_digest, read_archives, write_archives
 
 PAGE = "<html><body>" + "some repeated words of a page, " * 40 + "</body></html>"
@@ -47,3 +48,11 @@ def test_an_archive_is_a_zstandard_file_with_a_leading_dictionary(spark, tmp_pat
 def test_small_payloads_refer_to_nothing(spark, tmp_path):
     _, got = archived(spark, tmp_path, [(1, "a", "same"), (2, "b", "same")], min_bytes=5)
     assert [got[i]["record_type"] for i in (1, 2)] == ["response", "response"]
+
+
+def test_the_dictionary_sample_stays_small_without_ids(spark, tmp_path, monkeypatch):
+    sizes, train = [], warc.train_dictionary
+    monkeypatch.setattr(warc, "train_dictionary", lambda records: sizes.append(len(records)) or train(records))
+    pages = spark.range(5000).selectExpr("CAST(null AS long) AS page_id", "'u' AS url", "concat('page ', id % 2500) AS html")
+    write_archives(pages, str(tmp_path / "archives"))
+    assert 0 < sizes[0] < 1.5 * warc.SAMPLE_PAGES
