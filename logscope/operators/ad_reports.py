@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from logscope.functions.metrics import (
     ALL_METRICS,
+    AMOUNT_METRICS,
     COUNT_METRICS,
     METRIC_INPUTS,
     metric_aggregates,
     metric_flag_columns,
 )
 from logscope.operators.joins import sized_side
+from logscope.operators.quality import file_date, leading_date
+from logscope.sources.bid_log import parse_bid_log
 
 REGION_KEYS = ("provincename", "cityname")
 # Name given to an app that has neither a logged nor a dictionary name ("unclear").
@@ -51,6 +54,44 @@ def region_kpis_daily(log: DataFrame, rules: str = "sql") -> DataFrame:
     return keyed.groupBy("day", *REGION_KEYS).agg(*metric_aggregates(rules))
 
 
+def metrics_cube(log: DataFrame) -> DataFrame:
+    """The eleven metrics by day, province and app with all subtotals.
+
+    level tells which columns are summed over: 4 for day plus 2 for
+    provincename plus 1 for appid; those columns are null.  Rows are added up
+    at the finest level first, so only its groups are repeated for the others.
+    """
+    keys = ("day", "provincename", "appid")
+    finest = (_metric_input(log, request_day("requestdate").alias("day"), *keys[1:])
+              .groupBy(*keys).agg(*metric_aggregates()))
+    return (finest.cube(*keys).agg(F.grouping_id().cast("int").alias("level"), *[F.sum(m).alias(m) for m in ALL_METRICS])
+            .select("level", *keys, *ALL_METRICS))
+
+
+def report_restatement(lines: DataFrame) -> DataFrame:
+    """The daily regional metrics as first published and as they are with late lines.
+
+    A line is late if its file is of a later day than its request.  Only
+    regions and days with a late line are returned, each metric as
+    ``<name>_published`` and ``<name>_final``.
+    """
+    log = (parse_bid_log(lines, keep=("log_file",)).withColumn("_day", leading_date("requestdate"))
+           .where(F.col("_day").isNotNull()))
+    late = F.coalesce(file_date("log_file") > F.col("_day"), F.lit(False))
+    marked = _metric_input(log, late.alias("_late"), F.col("_day").cast("string").alias("day"), *REGION_KEYS)
+    # Each side of the late mark is added up once; the final figures are both together.
+    parts = marked.groupBy("day", *REGION_KEYS, "_late").agg(F.count(F.lit(1)).alias("_lines"), *metric_aggregates())
+
+    def both(metric: str) -> list[Column]:
+        none = F.lit(0.0 if metric in AMOUNT_METRICS else 0)
+        return [F.coalesce(F.sum(F.when(~F.col("_late"), F.col(metric))), none).alias(f"{metric}_published"),
+                F.sum(metric).alias(f"{metric}_final")]
+
+    late_lines = F.coalesce(F.sum(F.when(F.col("_late"), F.col("_lines"))), F.lit(0)).alias("late_lines")
+    return (parts.groupBy("day", *REGION_KEYS).agg(late_lines, *[c for m in ALL_METRICS for c in both(m)])
+            .where(F.col("late_lines") > 0))
+
+
 def ad_metric_flags(log: DataFrame, rules: str = "sql") -> DataFrame:
     """Per-row metric contributions: 0/1 per count metric, spend per row.
 

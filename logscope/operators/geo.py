@@ -174,22 +174,3 @@ def top_city_per_province(rules: DataFrame) -> DataFrame:
     """For each province, the city with the most ranges (ties by city ascending)."""
     counts = rules.groupBy("province", "city").agg(F.count(F.lit(1)).alias("n"))
     return top_n_per_group(counts, "province", "city", k=1).select("province", "city", "n")
-
-
-def visits(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Visits per address from hits (ip_num, time, page).
-
-    A hit more than ``gap_minutes`` after the address's last one starts a new
-    visit.  Hits whose time is not a valid ``yyyy-MM-dd HH:mm:ss`` are left
-    out.  Times are taken as written, so every day has 24 hours.
-    """
-    time = F.col("time")
-    written = time.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
-    valid = written & F.try_to_date(F.substring(time, 1, 10), "yyyy-MM-dd").isNotNull()
-    timed = hits.select("ip_num", "time", "page", F.when(valid, F.to_timestamp_ntz(time)).alias("at"))
-    # Half a second more than the gap: times are whole seconds, and a hit just at the gap belongs.
-    session = F.session_window("at", f"{gap_minutes * 60} seconds 500 milliseconds")
-    return (timed.where(F.col("at").isNotNull()).groupBy("ip_num", session)
-            .agg(F.min("time").alias("visit_start"), F.max("time").alias("visit_end"),
-                 F.count(F.lit(1)).alias("hits"), F.size(F.collect_set("page")).cast("bigint").alias("pages"))
-            .select("ip_num", "visit_start", "visit_end", "hits", "pages"))

@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from logscope.functions.metrics import COUNT_METRICS, paid_and_won
 from logscope.operators import ad_reports as ads
+from logscope.operators import audience
 from logscope.operators.devices import device_identities
 from logscope.operators.partitions import partition_transform, tag_partitions
 from logscope.functions.sketches import approx_distinct
@@ -155,6 +156,16 @@ def region_kpis_daily_merge(spark: SparkSession, data_dir: str, store_path: str
     return merge_daily_report(spark, bid_log(spark, data_dir), path)
 
 
+def ad_metrics_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven metrics by day, province and app with all subtotals."""
+    return ads.metrics_cube(bid_log(spark, data_dir))
+
+
+def region_report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What late lines change in the daily regional reports already published."""
+    return ads.report_restatement(bid_log_lines(spark, data_dir))
+
+
 def region_top_cities_by_expense(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` cities with the highest spend in each province."""
     return ads.top_cities_by_expense(ads.region_kpis(bid_log(spark, data_dir)), k)
@@ -249,6 +260,11 @@ def approx_unique_devices_per_app(spark: SparkSession, data_dir: str, lg_k: int
     return rows.groupBy("appid").agg(approx_distinct(device, lg_k).alias("approx_devices"))
 
 
+def device_spend_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All devices ranked by ad spend, with the share that the top ones bring in."""
+    return audience.spend_curve(bid_log(spark, data_dir))
+
+
 def device_identity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every identifier of the bid log with its device."""
     return device_identities(bid_log(spark, data_dir))

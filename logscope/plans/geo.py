@@ -9,7 +9,7 @@ from logscope.functions.ip import ip_number, is_ipv4
 from logscope.functions.metrics import metric_amounts
 from logscope.functions.sketches import approx_distinct
 from logscope.functions.text import field
-from logscope.operators import geo
+from logscope.operators import address_blocks, geo, pages, sequences
 from logscope.operators.frequency import top_n
 from logscope.operators.partitions import sql_over_views as run_sql
 from logscope.plans.common import materialize, report_db_url
@@ -200,7 +200,32 @@ def bid_log_location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_log_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per client address: hits at most 30 minutes apart, with their pages."""
+    return sequences.visits(page_hits(spark, data_dir))
+
+
+def page_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access-log hits with their time and page: log_file, line_no, time, page, ip and ip_num."""
     lines = read_table(spark, data_dir, "access_log_lines").select(
-        "value", field("value", "|", 0).alias("time"), field("value", "|", 3).alias("page")
-    )
-    return geo.visits(access_log_hits(lines, ("time", "page")))
+        "log_file", "line_no", "value", field("value", "|", 0).alias("time"), field("value", "|", 3).alias("page"))
+    return access_log_hits(lines, ("log_file", "line_no", "time", "page"))
+
+
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients per day of their first visit that come back some days later."""
+    return sequences.retention(page_hits(spark, data_dir))
+
+
+def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages ranked by how visitors move between them."""
+    hits = page_hits(spark, data_dir)
+    return pages.page_importance(sequences.timed_hits(hits), sequences.page_moves(hits))
+
+
+def pages_seen_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of pages that many clients have in common."""
+    return pages.pages_seen_together(page_hits(spark, data_dir))
+
+
+def province_address_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest list of address blocks (CIDR) per province."""
+    return address_blocks.address_blocks(ip_rules(spark, data_dir))

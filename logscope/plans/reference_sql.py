@@ -8,6 +8,7 @@ restated here with DuckDB's own string functions.
 
 from __future__ import annotations
 
+from logscope.functions.metrics import ALL_METRICS
 from logscope.schema import AD_LOG_FIELD_NAMES, STRICT_UNCHECKED, field_type, numeric_fields
 
 # ------------------------------------------------------------------ shared fragments
@@ -86,7 +87,7 @@ def _parsed_lines_select(extra: str = "") -> str:
         cols.append(f"{_field(AD_LOG_FIELD_NAMES.index(name))} AS {name}")
     return f"""
 (SELECT {', '.join(cols)}{extra}
- FROM (SELECT string_split(value, ',') AS f FROM bid_log_lines)
+ FROM (SELECT log_file, string_split(value, ',') AS f FROM bid_log_lines) l
  WHERE len(f) >= 85)"""
 
 
@@ -528,3 +529,102 @@ WITH h AS (
 SELECT ip_num, min(t) AS visit_start, max(t) AS visit_end, count(*) AS hits, count(DISTINCT page) AS pages
 FROM v GROUP BY ip_num, visit
 """
+
+# Hits with a valid time, each with the visit it belongs to.
+_TIMED_HITS = f"""
+  SELECT log_file, line_no, ip_num, split_part(value, '|', 1) AS t, split_part(value, '|', 4) AS page,
+    try_strptime(split_part(value, '|', 1), '%Y-%m-%d %H:%M:%S') AS ts
+  FROM access_log_lines JOIN ({ACCESS_LOG_IP_NUMBERS}) USING (log_file, line_no)
+"""
+
+CLIENT_RETENTION = f"""
+WITH d AS (SELECT DISTINCT ip_num, CAST(ts AS DATE) AS day FROM ({_TIMED_HITS}) WHERE ts IS NOT NULL),
+f AS (SELECT ip_num, min(day) AS first_day FROM d GROUP BY ip_num),
+c AS (SELECT first_day, count(*) AS cohort_size FROM f GROUP BY first_day)
+SELECT CAST(first_day AS VARCHAR) AS first_day, CAST(day - first_day AS INTEGER) AS days_later, cohort_size, count(*) AS clients
+FROM d JOIN f USING (ip_num) JOIN c USING (first_day) GROUP BY ALL
+"""
+
+# Moves between pages; the scores themselves need rounds of their own.
+PAGE_MOVES = f"""
+WITH h AS (SELECT *, lag(page) OVER w AS before, lag(ts) OVER w AS before_ts FROM ({_TIMED_HITS}) WHERE ts IS NOT NULL
+           WINDOW w AS (PARTITION BY ip_num ORDER BY ts, log_file, line_no))
+SELECT before AS source, page AS target, count(*) AS n FROM h
+WHERE before <> page AND ts - before_ts <= INTERVAL 30 MINUTE GROUP BY ALL
+"""
+
+ORDERED_AD_FUNNEL = """
+WITH e AS (SELECT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+v AS (
+  SELECT event_id, user_id, ts AS view_at, (
+    SELECT min(c.ts) FROM e c WHERE c.user_id = v.user_id AND c.event_type = 'click' AND c.ts > v.ts
+      AND c.ts <= v.ts + INTERVAL 24 HOUR) AS click_at
+  FROM e v WHERE event_type = 'view'
+)
+SELECT *, (SELECT min(p.ts) FROM e p WHERE p.user_id = v.user_id AND p.event_type = 'purchase' AND p.ts > v.click_at
+             AND p.ts <= v.view_at + INTERVAL 24 HOUR) AS purchase_at
+FROM v
+"""
+
+PURCHASE_LAST_CLICK = """
+WITH p AS (SELECT *, row_number() OVER () AS n FROM events WHERE event_type = 'purchase'),
+c AS (
+  SELECT p.n, c.event_id, c.ts, c.props, row_number() OVER (
+    PARTITION BY p.n ORDER BY c.ts DESC, c.event_id DESC, c.props DESC NULLS LAST) AS place
+  FROM p JOIN events c ON c.user_id = p.user_id AND c.event_type = 'click' AND c.ts < p.ts
+)
+SELECT p.event_id, p.user_id, p.ts AS purchase_at, p.value, c.event_id AS click_id, c.ts AS click_at, c.props AS click_props
+FROM p LEFT JOIN c ON p.n = c.n AND c.place = 1
+"""
+
+# Exact counts, of which the job returns estimates.
+AUDIENCE_OVERLAP = """
+WITH u AS (SELECT DISTINCT props AS app, user_id FROM events WHERE props IS NOT NULL AND user_id IS NOT NULL),
+n AS (SELECT app, count(*) AS n FROM u GROUP BY app),
+s AS (SELECT a.app AS app_a, b.app AS app_b, count(*) AS shared FROM u a JOIN u b USING (user_id) WHERE a.app < b.app GROUP BY ALL)
+SELECT a.app AS app_a, b.app AS app_b, coalesce(shared, 0) AS shared_devices, a.n - coalesce(shared, 0) AS only_a,
+  b.n - coalesce(shared, 0) AS only_b
+FROM n a JOIN n b ON a.app < b.app LEFT JOIN s ON s.app_a = a.app AND s.app_b = b.app
+"""
+
+DEVICE_SPEND_CURVE = """
+WITH d AS (
+  SELECT uuid, round(sum(winprice / 1000), 6) AS Expense FROM bid_log
+  WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1 AND uuid <> '' AND winprice > 0 AND isfinite(winprice) GROUP BY uuid
+)
+SELECT uuid, Expense, row_number() OVER w AS spend_rank, sum(Expense) OVER w / sum(Expense) OVER () AS spend_share
+FROM d WINDOW w AS (ORDER BY Expense DESC, uuid ROWS UNBOUNDED PRECEDING)
+"""
+
+AD_METRICS_CUBE = f"""
+SELECT CAST(grouping(day, provincename, appid) AS INTEGER) AS level, day, provincename, appid, {_SQL_RULE_METRICS}
+FROM (SELECT *, substr(requestdate, 1, 10) AS day FROM bid_log) GROUP BY CUBE (day, provincename, appid)
+"""
+
+VIEW_CLICK_MATCHES = """
+SELECT v.event_id AS view_id, c.event_id AS click_id, v.user_id, v.ts AS view_at, c.ts AS click_at
+FROM events v JOIN events c ON v.user_id = c.user_id AND c.ts BETWEEN v.ts AND v.ts + INTERVAL 24 HOUR
+WHERE v.event_type = 'view' AND c.event_type = 'click'
+"""
+
+USER_INACTIVITY_ALERTS = """
+WITH e AS (SELECT DISTINCT user_id, ts FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+n AS (SELECT *, coalesce(lead(ts) OVER (PARTITION BY user_id ORDER BY ts), (SELECT max(ts) FROM e)) AS next FROM e)
+SELECT user_id, ts AS last_seen FROM n WHERE next - ts > INTERVAL 48 HOUR
+"""
+
+
+def _restated(name: str) -> str:
+    return f"coalesce(p.{name}, 0) AS {name}_published, a.{name} AS {name}_final"
+
+
+_DATED_LINES = _parsed_lines_select(f", {_REQUEST_DAY} AS day, coalesce({_REQUEST_DAY} < {_FILE_DAY}, false) AS late")
+_RESTATED_KEYS = "CAST(day AS VARCHAR) AS day, provincename, cityname"
+
+REGION_REPORT_RESTATEMENT = f"""
+WITH a AS (SELECT {_RESTATED_KEYS}, count(*) FILTER (WHERE late) AS late_lines, {_SQL_RULE_METRICS}
+           FROM {_DATED_LINES} WHERE day IS NOT NULL GROUP BY ALL),
+p AS (SELECT {_RESTATED_KEYS}, {_SQL_RULE_METRICS} FROM {_DATED_LINES} WHERE day IS NOT NULL AND NOT late GROUP BY ALL)
+SELECT a.day, a.provincename, a.cityname, a.late_lines, {", ".join(map(_restated, ALL_METRICS))}
+FROM a LEFT JOIN p USING (day, provincename, cityname) WHERE a.late_lines > 0
+"""

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from logscope.plans import ads, geo, quality, text
+from logscope.plans import ads, events, geo, quality, text
 from logscope.plans import reference_sql as sql
 from tests.conftest import duck_rows, plan_text, rows_of
 
@@ -70,6 +70,12 @@ CASES = {
     "region_kpis_from_lines": (ads.region_kpis_from_lines, sql.REGION_KPIS_FROM_LINES),
     "sql_over_views": (geo.sql_over_views, sql.SQL_OVER_VIEWS),
     "bid_log_to_parquet": (ads.bid_log_to_parquet, sql.BID_LOG_TO_PARQUET),
+    "ad_metrics_cube": (ads.ad_metrics_cube, sql.AD_METRICS_CUBE),
+    "region_report_restatement": (ads.region_report_restatement, sql.REGION_REPORT_RESTATEMENT),
+    "device_spend_curve": (ads.device_spend_curve, sql.DEVICE_SPEND_CURVE),
+    "client_retention": (geo.client_retention, sql.CLIENT_RETENTION),
+    "ordered_ad_funnel": (events.ordered_ad_funnel, sql.ORDERED_AD_FUNNEL),
+    "purchase_last_click": (events.purchase_last_click, sql.PURCHASE_LAST_CLICK),
 }
 
 ORDERED = {
@@ -88,7 +94,9 @@ def test_job_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["region_kpis", "app_kpis", "ip_range_join", "bid_log_load_quality",
-                                  "numeric_field_coerce", "app_dict_conflicts"])
+                                  "numeric_field_coerce", "app_dict_conflicts", "ad_metrics_cube", "access_log_visits",
+                                  "region_report_restatement", "device_spend_curve", "client_retention",
+                                  "ordered_ad_funnel", "purchase_last_click"])
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     job, statement = CASES[name]
