@@ -32,17 +32,17 @@ def blocks_of(first: Column, end: Column, bits: int) -> Column:
     A block belongs to it if the block twice as large reaches beyond the range:
     for each size that is at most one at the left and one at the right.
     """
-    def of_size(size: Column) -> Column:
+    def of_size(power: int) -> Column:
+        size = F.lit(1 << power)
         left = F.ceil(first / size).cast("long")
         right = F.floor(end / size).cast("long") - 1
         # The left block is the second half of the next larger one, the right block the first half.
-        return F.array_compact(F.array(
+        found = F.array_compact(F.array(
             F.when((left % 2 == 1) & ((left + 1) * size <= end), left * size),
             F.when((right % 2 == 0) & (right * size >= first), right * size)))
+        return F.transform(found, lambda at: F.struct(at.alias("at"), F.lit(power).alias("bits")))
 
-    return F.flatten(F.array(*[
-        F.transform(of_size(F.lit(1 << k)), lambda at, k=k: F.struct(at.alias("at"), F.lit(k).alias("bits")))
-        for k in range(bits + 1)]))
+    return F.flatten(F.array(*map(of_size, range(bits + 1))))
 
 
 def address_blocks(rules: DataFrame, key: str = "province") -> DataFrame:

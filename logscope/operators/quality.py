@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logscope.functions.text import split_all
 from logscope.operators.joins import sized_side
 from logscope.schema import AD_LOG_FIELD_NAMES, AD_LOG_WIDTH
+from logscope.session import shared_dir
 from logscope.sources.bid_log import has_coerced_field, is_clean
 
 _REQUESTDATE_POS = AD_LOG_FIELD_NAMES.index("requestdate")
@@ -83,10 +84,13 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     (log_file, line_no) holding the text.  Lines are first counted by hash,
     so only those whose hash repeats are grouped by their text.
     """
+    shared_dir(lines.sparkSession)
     hashed = lines.where(F.col("value") != "").select(
         "value", F.struct("log_file", "line_no").alias("_at"), F.xxhash64("value").alias("_hash")
     )
-    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_hash")
+    # Kept, as it is measured before it is joined.
+    repeated = (hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_hash")
+                .checkpoint())
     non_empty = hashed.join(sized_side(repeated), "_hash", "left_semi")
     grouped = non_empty.groupBy("value").agg(F.count(F.lit(1)).alias("copies"), F.min("_at").alias("_first"))
     return grouped.where(F.col("copies") >= 2).select(

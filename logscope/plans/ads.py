@@ -24,7 +24,7 @@ from logscope.operators.partitions import partition_transform, tag_partitions
 from logscope.functions.sketches import approx_distinct
 from logscope.plans.common import materialize, output_dir, report_db_url
 from logscope.schema import AD_LOG_FIELD_NAMES, LONGITUDE_ALIASES, ad_log_schema
-from logscope.session import local_path, require_local, shared_dir
+from logscope.session import shared_dir
 from logscope.sinks import files, jdbc, key_value, report_store
 from logscope.sources import bid_log as bid_log_source
 from logscope.sources.dictionaries import app_dict_conflicts as dict_conflicts
@@ -187,19 +187,17 @@ def app_dict_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_dict_publish(spark: SparkSession, data_dir: str,
                      client_factory: Callable[[], object] | None = None,
                      store_dir: str | None = None) -> DataFrame:
-    """Publish the app dictionary to a key-value store and return the pairs.
+    """Publish the app dictionary for lookups by id and return the pairs.
 
-    Without a ``client_factory`` the pairs go to a folder-backed store in
-    ``store_dir``, a folder mounted on every executor; local sessions may
-    leave out both.
+    Without a ``client_factory`` for a key-value store the pairs go to the
+    table in ``store_dir``, or to one in the shared folder; other jobs read it
+    with ``key_value.read_pairs``.
     """
-    if client_factory is None and store_dir is None:
-        require_local(spark, "client_factory or store_dir")
     pairs = materialize(app_dictionary(spark, data_dir))
-    factory = client_factory or key_value.directory_store_factory(
-        local_path(output_dir(spark, "app_dict_store", store_dir))
-    )
-    key_value.publish_pairs(pairs, "appid", "appname", factory)
+    if client_factory is not None:
+        key_value.publish_pairs(pairs, "appid", "appname", client_factory)
+    else:
+        key_value.publish_table(pairs, "appid", "appname", store_dir or f"{shared_dir(spark)}/logscope/app_names")
     return pairs
 
 

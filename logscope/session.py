@@ -27,6 +27,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     # compile methods over 8000 bytes, so such a stage runs faster without
     # whole-stage codegen (measured: a third less time for the parse).
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A user's events within one task are put together before they are sent on.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 

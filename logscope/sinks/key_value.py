@@ -1,27 +1,24 @@
-"""Key-value store sink.
+"""Key-value sinks: a table that other jobs look keys up in, or a store with clients.
 
-``publish_pairs`` sends (key, value) rows to a store, one client per
+``publish_table`` writes the pairs with Spark's own writer; each load adds its
+pairs and the last value of a key counts, so publishing the same pairs again
+changes nothing and keys of other loads are left alone.
+
+``publish_pairs`` sends them to a running store instead, one client per
 partition, in batches.  The caller supplies a factory that builds a client
 on the executor; a client needs ``set(key, value)`` and may offer
-``mset(mapping)`` and ``close()``.  Writing the same pairs again leaves the
-store unchanged, and keys not written are left alone.
-
-``DirectoryKeyValueStore`` is a store kept as one file per key in a shared
-folder, for local runs and for folders mounted on every executor;
-``redis_client_factory`` builds clients for a Redis server when the
-``redis`` package is installed.
+``mset(mapping)`` and ``close()``.  ``redis_client_factory`` builds clients for
+a Redis server when the ``redis`` package is installed.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import os
-import tempfile
+import time
 from collections.abc import Callable, Iterable
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logscope.session import ship_with_tasks
 
@@ -61,60 +58,15 @@ def _flush(client: Any, batch: dict[str, str]) -> None:
             client.set(k, v)
 
 
-class DirectoryKeyValueStore:
-    """A key-value store kept as one file per key under ``root``.
-
-    Each ``set`` replaces the key's file atomically, so concurrent writers
-    and reruns are safe.  A file is named by the hash of its key and holds
-    the key and its value, so keys may be of any length.
-    """
-
-    def __init__(self, root: str) -> None:
-        if "://" in root:
-            raise ValueError(f"not a mounted folder: {root}")
-        self.root = root
-        os.makedirs(root, exist_ok=True)
+def publish_table(df: DataFrame, key: str, value: str, path: str) -> None:
+    """Add every (key, value) row of ``df`` to the table in ``path``, as a load of its own."""
+    df.select(F.col(key).alias("key"), F.col(value).alias("value")).write.parquet(f"{path}/load={time.time_ns():020d}")
 
-    def _path(self, key: str) -> str:
-        return os.path.join(self.root, hashlib.sha256(key.encode()).hexdigest())
-
-    def set(self, key: str, value: str) -> None:
-        fd, tmp = tempfile.mkstemp(dir=self.root, prefix=".tmp-")
-        with os.fdopen(fd, "w", encoding="utf-8") as fh:
-            json.dump([key, value], fh)
-        os.replace(tmp, self._path(key))
-
-    def mset(self, mapping: dict[str, str]) -> None:
-        for k, v in mapping.items():
-            self.set(k, v)
-
-    def get(self, key: str) -> str | None:
-        try:
-            return self._read(self._path(key))[1]
-        except FileNotFoundError:
-            return None
 
-    def items(self) -> list[tuple[str, str]]:
-        names = [name for name in os.listdir(self.root) if not name.startswith(".tmp-")]
-        return sorted(self._read(os.path.join(self.root, name)) for name in names)
-
-    @staticmethod
-    def _read(path: str) -> tuple[str, str]:
-        with open(path, encoding="utf-8") as fh:
-            key, value = json.load(fh)
-        return key, value
-
-    def close(self) -> None:
-        return None
-
-
-def directory_store_factory(root: str) -> Callable[[], DirectoryKeyValueStore]:
-    """A picklable factory of ``DirectoryKeyValueStore`` clients for ``root``."""
-
-    def make() -> DirectoryKeyValueStore:
-        return DirectoryKeyValueStore(root)
-
-    return make
+def read_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """The pairs that the table in ``path`` holds: of each key the value of its last load."""
+    loads = spark.read.schema("key string, value string, load string").parquet(path)
+    return loads.groupBy("key").agg(F.max_by("value", "load").alias("value"))
 
 
 def redis_client_factory(host: str, port: int = 6379, db: int = 0) -> Callable[[], Any]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -23,8 +23,20 @@ def merge_days(rows: DataFrame, path: str) -> None:
 
 
 def read_days(spark: SparkSession, path: str, schema: StructType, day: str = "day") -> DataFrame:
-    """The stored table: of each day the rows of its last load."""
+    """The stored table: of each day the rows of its last load.
+
+    Of earlier loads only the day column is read, and of the rest only the
+    loads that are some day's last.
+    """
     full = StructType([*schema.fields, StructField(LOAD, StringType())])
-    last = F.max(LOAD).over(Window.partitionBy(day))
-    stored = spark.read.schema(full).parquet(path).withColumn("_last", last)
-    return stored.where(F.col(LOAD) == F.col("_last")).drop(LOAD, "_last")
+    stored = spark.read.schema(full).parquet(path)
+    # At most one row a day.
+    last = {r["_day"]: r["_load"] for r in
+            stored.groupBy(F.col(day).alias("_day")).agg(F.max(LOAD).alias("_load")).collect()}
+    if not last:
+        return stored.drop(LOAD)
+    lasts = spark.createDataFrame(list(last.items()), StructType([StructField("_day", schema[day].dataType),
+                                                                  StructField("_load", StringType())]))
+    current = stored.where(F.col(LOAD).isin(*set(last.values())))
+    kept = current[day].eqNullSafe(lasts["_day"]) & (current[LOAD] == lasts["_load"])
+    return current.join(F.broadcast(lasts), kept, "left_semi").drop(LOAD)

@@ -6,11 +6,13 @@ import os
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from logscope.plans.common import report_db_url
 from logscope.session import shared_dir
 from logscope.sinks import files, jdbc, key_value, report_store
+from tests import folder_store
 
 
 def counts_df(spark):
@@ -93,14 +95,24 @@ def test_jdbc_overwrite_and_append_on_embedded_derby(spark, tmp_path):
 
 
 def test_key_value_publish_is_idempotent(spark, tmp_path):
-    root = str(tmp_path / "kv")
-    store = key_value.DirectoryKeyValueStore(root)
+    store = folder_store.DirectoryKeyValueStore(str(tmp_path / "kv"))
     store.set("other", "kept")
-    pairs = spark.createDataFrame([("a", "x"), ("b", ""), (" a", "y")], "appid string, appname string")
-    factory = key_value.directory_store_factory(root)
-    key_value.publish_pairs(pairs.repartition(3), "appid", "appname", factory, batch_size=1)
-    key_value.publish_pairs(pairs, "appid", "appname", factory)
-    assert dict(store.items()) == {"a": "x", "b": "", " a": "y", "other": "kept"}
+    pairs = spark.createDataFrame([("a", "x"), ("b", ""), (" a", "y"), ("k" * 5000, "long")], "appid string, appname string")
+    cloudpickle.register_pickle_by_value(folder_store)
+    for parts in (3, 1):
+        key_value.publish_pairs(pairs.repartition(parts), "appid", "appname", lambda: store, batch_size=parts)
+    assert dict(store.items()) == {"a": "x", "b": "", " a": "y", "k" * 5000: "long", "other": "kept"}
+
+
+def test_published_table_keeps_the_last_value_of_each_key(spark, tmp_path):
+    def publish(*rows):
+        pairs = spark.createDataFrame(rows, "appid string, appname string")
+        key_value.publish_table(pairs, "appid", "appname", str(tmp_path / "names"))
+        return dict(map(tuple, key_value.read_pairs(spark, str(tmp_path / "names")).collect()))
+
+    publish(("01", "old"), ("other", "kept"))
+    first = publish(("01", "x"), ("b", ""), (" 01", "y"))
+    assert first == publish(("01", "x"), ("b", ""), (" 01", "y")) == {"01": "x", "b": "", " 01": "y", "other": "kept"}
 
 
 def daily_rows(spark, rows):
@@ -133,15 +145,6 @@ def test_one_hash_bucket_per_key(spark, tmp_path):
     assert back.count() == 62
 
 
-def test_folder_store_takes_long_keys_and_only_mounted_folders(tmp_path):
-    store = key_value.DirectoryKeyValueStore(str(tmp_path / "kv"))
-    store.mset({"k" * 5000: "long", "": "empty"})
-    assert store.get("k" * 5000) == "long" and store.get("k") is None
-    assert store.items() == [("", "empty"), ("k" * 5000, "long")]
-    with pytest.raises(ValueError, match="mounted"):
-        key_value.DirectoryKeyValueStore("hdfs://nodes/kv")
-
-
 def test_local_defaults_are_refused_on_a_cluster():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="db_url"):
