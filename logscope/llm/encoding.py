@@ -6,9 +6,9 @@ the same chunks in both, whatever stands before it.  Documents are dealt to
 tasks by their smallest chunk hash, which brings copies and near copies
 together; within a task a chunk that has been seen is not encoded again.
 
-A chunk's ids hold in every text between its first and last safe cut (the gap
-before a space that a letter or digit follows; no merge crosses it and no
-context moves it).  What lies between the last safe cut of one chunk and the
+A chunk's ids hold in every text between its first and last safe cut: the gap
+before a space that a letter or digit follows, or in scripts without spaces
+that between a letter and a mark.  No merge crosses it and no context moves it.  What lies between the last safe cut of one chunk and the
 first of the next is encoded anew at the join, across as many chunks as it
 takes, so the joined ids agree exactly with those of the whole text.
 """
@@ -35,6 +35,10 @@ MEAN_CHUNK = 1024  # expected characters of a chunk
 MAX_CHUNK = 16 * MEAN_CHUNK
 CACHE_CHARS = 32_000_000  # characters of chunks whose encodings a task keeps
 SAFE_CUT = re.compile(r" (?=[^\W_])")
+# Between letters of Thai, Lao, Japanese, Chinese and Korean and what is never a letter: vowel signs and punctuation.
+LETTER_END = re.compile("(?<=[\u0e01-\u0e30\u0e81-\u0eb0\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3])"
+                        "(?=[!-/:-?\u0e31\u0e34-\u0e3a\u0e47-\u0e4e\u0eb1\u0eb4-\u0eb9\u2014\u2018-\u201d\u2026"
+                        "\u3001\u3002\u3008-\u3011\uff01-\uff0f\uff1a-\uff1f])")
 
 
 def chunk_ends(text: str) -> list[int]:
@@ -77,7 +81,9 @@ class ChunkEncoder:
             return found
         first = SAFE_CUT.search(text)
         if first is None:
-            found = (-1, -1, np.empty(0, np.uint32))
+            ends = [m.start() for m in LETTER_END.finditer(text)]
+            found = ((ends[0], ends[-1], self.bpe.encode(text[ends[0]:ends[-1]])) if ends
+                     else (-1, -1, np.empty(0, np.uint32)))
         else:
             a, b = first.start(), text.rfind(" ")
             while not SAFE_CUT.match(text, b):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import re
+from collections.abc import Iterator
 from itertools import islice
 
 import ahocorasick
@@ -25,12 +26,28 @@ BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights r
 NOTICES = {"mit license": "mit", "apache license": "apache", "bsd license": "bsd",
            "mozilla public license": "mpl", "lesser general public license": "lgpl",
            "affero general public license": "agpl", "cc by nc": "cc-by-nc", "cc by nd": "cc-by-nd",
-           "cc by sa": "cc-by-sa", "cc0": "cc0", "public domain": "public-domain"}
+           "cc by sa": "cc-by-sa", "cc0": "cc0", "public domain": "public-domain",
+           "creative commons attribution": "cc-by", "creative commons attribution sharealike": "cc-by-sa",
+           "creative commons attribution share alike": "cc-by-sa",
+           "creative commons attribution noncommercial": "cc-by-nc",
+           "creative commons attribution non commercial": "cc-by-nc",
+           "creative commons attribution noderivatives": "cc-by-nd",
+           "eclipse public license": "epl", "boost software license": "bsl", "open font license": "ofl",
+           "proprietary and confidential": "proprietary",
+           # What the licences themselves say, for files that carry the text without its name.
+           "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+           "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+           "permission to use copy modify and or distribute this software for any purpose": "isc",
+           "permission to use copy modify and distribute this software for any purpose": "isc",
+           "in no event will the authors be held liable for any damages arising from the use of this software": "zlib",
+           "boost software license version 1 0": "bsl",
+           "this source code form is subject to the terms of the mozilla public license": "mpl",
+           "waived all copyright and related or neighboring rights": "cc0"}
 TAG = "spdx license identifier"
 # How much a label restricts reuse, from 0 (free) to 1 (none allowed).
-STRICTNESS = {"cc0": 0.0, "public-domain": 0.0, "mit": 0.1, "bsd": 0.1, "apache": 0.1, "cc-by": 0.2,
-              "mpl": 0.4, "lgpl": 0.5, "cc-by-sa": 0.5, "gpl": 0.7, "agpl": 0.8, "cc-by-nd": 0.8,
-              "cc-by-nc": 0.8, "reserved": 1.0}
+STRICTNESS = {"cc0": 0.0, "public-domain": 0.0, "mit": 0.1, "bsd": 0.1, "isc": 0.1, "zlib": 0.1,
+              "bsl": 0.1, "apache": 0.1, "cc-by": 0.2, "ofl": 0.3, "mpl": 0.4, "epl": 0.4, "lgpl": 0.5, "cc-by-sa": 0.5,
+              "gpl": 0.7, "agpl": 0.8, "cc-by-nd": 0.8, "cc-by-nc": 0.8, "proprietary": 1.0, "reserved": 1.0}
 UNKNOWN = 0.5  # strictness of an identifier that is not listed
 SOFTENED = 0.8  # what an exception leaves of its licence's strictness
 
@@ -51,10 +68,11 @@ def _automaton() -> ahocorasick.Automaton:
     return found
 
 
+@functools.lru_cache(maxsize=4096)
 def label_of(identifier: str) -> str:
     """The label of a licence identifier: the longest known one it starts with."""
     name = identifier.lower()
-    known = [x for x in STRICTNESS if re.match(re.escape(x) + r"(?![a-z])", name)]
+    known = [x for x in STRICTNESS if name.startswith(x) and not "a" <= name[len(x):len(x) + 1] <= "z"]
     return max(known, key=len, default=name)
 
 
@@ -106,33 +124,51 @@ def evaluate(expression: str) -> tuple[set[str], float]:
                 stack.append((left[0], left[1] * SOFTENED))
             else:
                 pick = max if token.lower() == "and" else min
-                stack.append((left[0] | right[0], pick(left[1], right[1])))
+                fewer, more = sorted((left[0], right[0]), key=len)
+                more |= fewer
+                stack.append((more, pick(left[1], right[1])))
     return stack[0] if stack else (set(), 0.0)
 
 
+def tagged(raw: bytes, plain: bytes, tags: list[int]) -> Iterator[str]:
+    """What follows each tag, up to the end of its line or the next tag; one pass over the text's words."""
+    found = _WORD.finditer(plain) if tags else iter(())
+    at, begin = 0, None
+    for tag in [*tags, None]:
+        first = next(islice(found, tag - at, None)) if tag is not None else None
+        if begin is not None:
+            end = first.start() if first else len(raw)
+            line = raw.find(b"\n", begin, end)
+            yield raw[begin:end if line < 0 else line].decode("utf-8", "replace").lstrip(" \t:")
+        if first:
+            begin, at = next(islice(found, 1, None)).end(), tag + 3
+
+
 def scan(text: str) -> tuple[int, int, int | None, int | None, str, str, float]:
     """Words, base places, first and last base word, base labels, all labels, strictness."""
     raw = text.encode("utf-8", "surrogatepass")
-    words = raw.translate(_TO_WORDS).split()
+    plain = raw.translate(_TO_WORDS)
+    words = plain.split()
     spaced = b" " + b" ".join(words) + b" "
     places = sorted((end + 1 - len(phrase) - 2, phrase)
                     for end, phrase in _automaton().iter(spaced.decode("latin-1")))
     base, labels, strictness = [], set(), 0.0
     word = seen = 0
+    tags = []  # number of the first word of each tag
     for start, phrase in places:
         word += spaced.count(b" ", seen, start)
         seen = start
         if phrase == TAG:
-            last = next(islice(_WORD.finditer(raw.translate(_TO_WORDS)), word + 2, None))
-            line = raw[last.end():].split(b"\n", 1)[0].decode("utf-8", "replace").lstrip(" \t:")
-            found, weight = evaluate(line)
-            labels |= found
-        else:
-            if phrase in BASE_PHRASES:
-                base.append((word, BASE_PHRASES[phrase]))
-            label = BASE_PHRASES.get(phrase) or NOTICES[phrase]
-            labels.add(label)
-            weight = STRICTNESS[label]
+            tags.append(word)
+            continue
+        if phrase in BASE_PHRASES:
+            base.append((word, BASE_PHRASES[phrase]))
+        label = BASE_PHRASES.get(phrase) or NOTICES[phrase]
+        labels.add(label)
+        strictness = max(strictness, STRICTNESS[label])
+    for expression in tagged(raw, plain, tags):
+        found, weight = evaluate(expression)
+        labels |= found
         strictness = max(strictness, weight)
     return (len(words), len(base), base[0][0] if base else None, base[-1][0] if base else None,
             ",".join(sorted({x for _, x in base})), ",".join(sorted(labels)), strictness)

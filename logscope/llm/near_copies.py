@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.llm.blocks import blocks, in_blocks, shared_keys
@@ -142,42 +142,75 @@ def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array([ids[i] for i, _ in found]), pa.array([ids[j] for _, j in found])], names=["a", "b"])
 
 
-def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The group of near copies of every document: ``id_col``, group_id and kept.
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
 
-    Documents are linked if 0.8 or more of their runs of five words align;
-    group_id is the smallest id that links reach, and kept marks that document.
-    Equal texts are one group whatever they hold; null texts and texts without
-    a word are otherwise alone.  Repeated rows are kept or dropped together;
-    rows with a null id are kept, with a null group_id.  Other columns are
-    ignored; an empty table gives an empty result.
-    """
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Each row's id and text digest with the id and digest that lead its group; null for rows without either."""
     shared_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketched = rows.select("id", F.unhex(F.sha2("text", 256)).alias("digest"),
+    sketched = rows.select("id", _digest(F.col("text")).alias("digest"),
                            F.arrow_udf(_sketch, "array<long>")("text").alias("keys")).checkpoint()
-    # Equal texts are compared once, for the smallest of their ids.
-    first = (sketched.where("id IS NOT NULL AND digest IS NOT NULL").groupBy("digest")
+    # Equal texts are compared once, as one node; ids may be shared by different texts.
+    texts = (sketched.where("id IS NOT NULL AND digest IS NOT NULL").groupBy("digest")
              .agg(F.min("id").alias("first"), F.first("keys").alias("keys"))
+             .withColumn("node", F.monotonically_increasing_id())
              .checkpoint())  # joined from there, a large group of copies can be split over tasks
-    keys = first.select(F.explode(F.array_distinct("keys")).alias("key"), F.col("first").alias("id"))
+    keys = texts.select(F.explode(F.array_distinct("keys")).alias("key"), F.col("node").alias("id"))
     places = shared_keys(keys).checkpoint()
-    runs = (rows.join(places.select("id").distinct(), "id", "left_semi")
-            .select("id", F.arrow_udf(_runs, "binary")("text").alias("runs"))
+    compared = texts.join(places.select(F.col("id").alias("node")).distinct(), "node").select("first", "digest", "node")
+    runs = (rows.join(compared, (F.col("id") == F.col("first")) & (_digest(F.col("text")) == F.col("digest")))
+            .select(F.col("node").alias("id"), F.arrow_udf(_runs, "binary")("text").alias("runs"))
             .distinct())  # a repeated row is compared once
     links = in_blocks(places.join(runs, "id")).select("key", "left", "right", "id", "runs")
-    groups = connected_components(links.mapInArrow(_link, "a long, b long"))
-    group = F.coalesce("component", "first", "id")
-    return (sketched.select("id", "digest").join(first.select("digest", "first"), "digest", "left")
-            .join(groups.withColumnRenamed("id", "first"), "first", "left")
-            .select(F.col("id").alias(id_col), group.alias("group_id"),
-                    (F.col("id").isNull() | (F.col("id") == group)).alias("kept")))
+    groups = connected_components(links.mapInArrow(_link, "a long, b long")).withColumnRenamed("id", "node")
+    own = F.struct(F.col("first").alias("id"), "digest")
+    leaders = texts.join(groups, "node").groupBy("component").agg(F.min(own).alias("leader"))
+    led = (texts.join(groups.join(leaders, "component").select("node", "leader"), "node", "left")
+           .select("digest", F.coalesce("leader", own).alias("leader")))
+    return (sketched.select("id", "digest").join(led, "digest", "left")
+            .select("id", "digest", F.when(F.col("id").isNotNull(), F.col("leader")).alias("leader")))
+
+
+def _leads() -> Column:
+    return F.col("leader").isNull() | (F.col("leader") == F.struct("id", "digest"))
+
+
+def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The group of near copies of every document: ``id_col``, group_id and kept.
+
+    Documents are linked if 0.8 or more of their runs of five words align;
+    group_id is the smallest id that links reach, and kept marks that document.
+    Equal texts are one group whatever they hold; null texts and texts without
+    a word are otherwise alone.  Repeated rows are marked alike; of different
+    texts with one id each has its own group.  Rows with a null id are kept,
+    with a null group_id.  Other columns are ignored; an empty table gives an
+    empty result.
+    """
+    return _grouped(docs, id_col, text_col).select(
+        F.col("id").alias(id_col), F.coalesce("leader.id", "id").alias("group_id"), _leads().alias("kept"))
 
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest id."""
-    extra = near_copy_groups(docs, id_col, text_col).where("NOT kept").select(id_col)
-    return docs.join(extra, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near copies, one with the smallest id.
+
+    Of repeated rows one stays, and a text is never dropped for sharing its id
+    with another.  Rows with a null id or text all stay.
+    """
+    grouped = _grouped(docs, id_col, text_col).checkpoint()
+
+    def among(rows: DataFrame) -> Column:
+        return (docs[id_col] == rows["id"]) & (_digest(docs[text_col]) == rows["digest"])
+
+    extra = grouped.where(~_leads()).select("id", "digest").distinct()
+    left = docs.join(extra, among(extra), "left_anti")
+    repeated = (grouped.where(F.col("leader").isNotNull() & _leads()).groupBy("id", "digest").count()
+                .where("count > 1").select("id", "digest").checkpoint())
+    if repeated.isEmpty():
+        return left
+    return (left.join(repeated, among(repeated), "left_anti")
+            .unionByName(left.join(repeated, among(repeated), "left_semi").dropDuplicates([id_col, text_col])))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

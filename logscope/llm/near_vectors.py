@@ -190,17 +190,19 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
                     .alias("direction")).checkpoint())
     # Vectors of one direction are compared once, for the smallest of their ids.
     same = (rows.where("direction IS NOT NULL").groupBy("direction")
-            .agg(F.min("id").alias("first"), F.count("*").alias("n")))
+            .agg(F.min("id").alias("first"), F.count("*").alias("n")).checkpoint())
     filed = same.withColumn("keys", F.arrow_udf(_cells, "array<long>")("direction")).checkpoint()
     places = shared_keys(filed.select(F.explode("keys").alias("key"), F.col("first").alias("id")))
     found = (in_blocks(places.join(filed.withColumnRenamed("first", "id"), "id"))
              .mapInArrow(_link, "a long, n long, b long").checkpoint())
     groups = connected_components(found.select("a", "b"))
     linked = found.groupBy("a").agg(F.sum("n").alias("others"))
+    # Put together and kept before the rows join it: Spark then splits the rows of a very common direction.
+    told = (same.join(linked.withColumnRenamed("a", "first"), "first", "left")
+            .join(groups.withColumnRenamed("id", "first"), "first", "left")
+            .select("direction", "first", "n", "others", "component").checkpoint())
     component = F.coalesce("component", "first", "id")
-    return (rows.join(same.select("direction", "first", "n"), "direction", "left")
-            .join(linked.withColumnRenamed("a", "first"), "first", "left")
-            .join(groups.select(F.col("id").alias("first"), "component"), "first", "left")
+    return (rows.join(told, "direction", "left")
             .select(F.col("id").alias(id_col),
                     (F.coalesce("n", F.lit(1)) - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
                     component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")))

@@ -1,7 +1,7 @@
 """Documents packed into training sequences, in order and with little padding.
 
 The token stream may be cut at document ends for free, at sentence ends for a
-small penalty and, where a sentence is long, between words for a larger one.
+small penalty and inside a sentence only where that is longer than a sequence.
 Dynamic programming picks the cuts that minimise padding plus penalties.  The
 best predecessor of a cut is a minimum over a sliding range of earlier cuts,
 which a monotone queue yields in constant time.
@@ -25,9 +25,8 @@ from logscope.sources.tables import read_table
 
 SEQUENCE = 2048  # tokens of a sequence
 SENTENCE_CUT = 4.0  # penalty of a cut at a sentence end, in tokens of padding
-WORD_CUT = 8.0  # penalty of a cut inside a sentence
+INNER_CUT = 8.0  # penalty of a cut inside a sentence
 NEAREST = 8  # tokens between a sentence end that may be cut and the one before
-FARTHEST = 32  # longest run without a possible cut
 SETTLED = 256  # sequences that are planned together; all but the last two are final
 DOCUMENT_END = 1  # the id that ends every document
 
@@ -35,16 +34,19 @@ PIECE = ("id {id}, start long, length long, ids_crc32 long, doc_tokens long, seq
          "offset long, ids binary")
 
 
-def possible_cuts(ids: np.ndarray, ends_sentence: np.ndarray) -> tuple[list[int], list[float]]:
-    """Where a document may be cut (tokens from its start, its end included) and at what penalty."""
+def possible_cuts(ids: np.ndarray, ends_sentence: np.ndarray, size: int = SEQUENCE) -> tuple[list[int], list[float]]:
+    """Where a document may be cut (tokens from its start, its end included) and at what penalty.
+
+    A sentence of more than ``size`` tokens may be cut after every ``size``.
+    """
     at, penalty, last = [], [], 0
     for end in [*(np.flatnonzero(ends_sentence[ids[:-1]]) + 1).tolist(), len(ids)]:
         if end - last < NEAREST and end < len(ids):
             continue
-        while end - last > FARTHEST:
-            last += FARTHEST
+        while end - last > size:
+            last += size
             at.append(last)
-            penalty.append(WORD_CUT)
+            penalty.append(INNER_CUT)
         if end > last:
             at.append(end)
             penalty.append(SENTENCE_CUT)
@@ -93,7 +95,7 @@ class Packer:
 
     def add(self, id_: object, text: str) -> list[tuple]:
         ids = np.append(self.bpe.encode(text), np.uint32(DOCUMENT_END)).astype("<u4")
-        at, penalty = possible_cuts(ids, self.ends_sentence)
+        at, penalty = possible_cuts(ids, self.ends_sentence, self.size)
         self.at += [self.total + a for a in at]
         self.penalty += penalty
         self.docs.append((id_, ids, self.total))

@@ -33,6 +33,9 @@ KEEP = 0.2  # least score of a document to keep
 # Classes of characters; other ones stand for themselves.
 LOWER, UPPER, DIGIT, SPACE = 1, 2, 3, 4
 SYMBOLS = "#$%&*+<=>@\\^_`{|}~"
+# Where scripts without spaces between words begin and end: Thai to Burmese, Khmer, Japanese and Chinese.
+UNSPACED = np.array([0xE00, 0x10A0, 0x1780, 0x1800, 0x3040, 0x3130, 0x3400, 0xA000, 0x20000, 0x32000])
+NO_LENGTH = 15.0  # a length of words that speaks neither for nor against a text
 
 
 @functools.cache
@@ -59,16 +62,20 @@ def measures(text: str) -> dict[str, float]:
     """What the rules look at, each as a share of the text's words or characters."""
     words = text.split()
     n = max(len(words), 1)
-    kinds = np.bincount(np.minimum(_classes()[code_points(text)], 5), minlength=6)
+    codes = code_points(text)
+    kinds = np.bincount(np.minimum(_classes()[codes], 5), minlength=6)
     letters = max(int(kinds[LOWER] + kinds[UPPER]), 1)
     counts = Counter(words)
+    length = len(text) / n
+    if codes.max(initial=0) >= UNSPACED[0] and (np.searchsorted(UNSPACED, codes, "right") % 2).sum() > letters / 2:
+        length = NO_LENGTH
     return {
         "symbols": sum(map(text.count, SYMBOLS)) / max(len(text), 1),
         "capitals": int(kinds[UPPER]) / letters,
         "echoes": sum(map(str.__eq__, words, words[1:])) / n,
         "commonest": max(counts.values(), default=0) / n if n >= 20 else 0.0,
         "shouts": text.count("!!") / n,
-        "length": len(text) / n,
+        "length": length,
         "letters": letters / max(len(text), 1),
     }
 

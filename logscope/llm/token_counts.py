@@ -22,9 +22,11 @@ from logscope.sources.tables import read_table
 
 split = regex.compile(SPLIT_PATTERN).findall
 # Characters whose class (letter, number, space) is the same in every Unicode
-# version the libraries use; texts with others are encoded as a whole.
-settled = regex.compile(r"[\u0000-՗؀-ۿऀ-௿‐-⁞₠-₿"
-                        r"　-龥가-힣]*+").fullmatch
+# version the libraries use; stretches with others are encoded.
+unsettled = regex.compile(r"[^\u0000-՗؀-ۿऀ-௿‐-⁞₠-₿"
+                        r"　-龥가-힣]+")
+# Before such a space a text may be parted: no token reaches across.
+SAFE_CUT = regex.compile(r" (?=[a-zA-Z0-9])")
 MAX_KNOWN = 500_000  # merged pieces whose counts a task keeps
 
 
@@ -58,8 +60,25 @@ class TokenCounter:
         return n
 
     def count(self, text: str) -> int:
-        if not settled(text) or any(s in text for s in self.bpe.special):
+        if any(s in text for s in self.bpe.special):
             return len(self.bpe.encode(text))
+        total = done = 0
+        for odd in unsettled.finditer(text):
+            if odd.start() < done:
+                continue
+            # From the last place to part the text before the odd characters to the next one after them.
+            begin = text.rfind(" ", done, odd.start())
+            while begin > done and not SAFE_CUT.match(text, begin):
+                begin = text.rfind(" ", done, begin)
+            begin = max(begin, done)
+            after = SAFE_CUT.search(text, odd.end())
+            end = after.start() if after else len(text)
+            total += self.count_settled(text[done:begin]) + len(self.bpe.encode(text[begin:end]))
+            done = end
+        return total + self.count_settled(text[done:] if done else text)
+
+    def count_settled(self, text: str) -> int:
+        """Tokens of a text without odd characters."""
         pieces = split(text)
         ones = list(map(self.whole.get, pieces))
         if None not in ones:

@@ -133,7 +133,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, date: str |
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     date = date or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     share = SAMPLE_PAGES / max(pages.count(), 1)
-    sample = pages.sample(min(share, 1.0), seed=0).toLocalIterator()  # by no column, as any may be null or repeated
+    sample = pages.sample(min(share, 1.0), seed=0).collect()  # by no column, as any may be null or repeated
     dictionary = train_dictionary([to_record(r["page_id"], r["url"], r["html"].encode(), None, date) for r in sample])
     frames = (find_revisits(pages, min_bytes).select("page_id", "url", "html", "refers_to")
               .mapInArrow(functools.partial(_write, dictionary=dictionary, date=date), "value binary"))

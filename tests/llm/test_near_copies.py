@@ -8,11 +8,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logscope.llm import blocks, near_copies
 from logscope.llm.near_copies import RUN, near_copy_groups, without_near_copies
 from logscope.llm.near_vectors import closest_points, shortest_steps, vector_groups
 from logscope.operators.components import connected_components
+from tests.conftest import plan_text
 
 
 def groups_of(ids, links):
@@ -72,10 +74,22 @@ def test_repeated_rows_are_compared_once(spark, monkeypatch):
 
     monkeypatch.setattr(near_copies, "_link", link_single_rows)
     words = [f"w{i}" for i in range(60)]
-    # Id 1 also has a second text, whose near copy is found as well.
+    # Id 1 also has a second text, whose near copy is found as well, in a group of its own.
     rows = [(1, " ".join(words))] * 50 + [(2, " ".join(words[:-1])), (1, " ".join(words[::-1])), (3, " ".join(words[:0:-1]))]
-    got = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_copy_groups(docs).collect()
     assert len(got) == len(rows) and {r["group_id"] for r in got} == {1}
+    assert sorted(map(tuple, without_near_copies(docs).collect())) == sorted({rows[0], rows[-2]})
+
+
+def test_one_row_a_group_stays_and_no_text_is_lost(spark):
+    words = [f"w{i}" for i in range(90)]
+    a, b, c = " ".join(words), " ".join(words[::-1]), " ".join(words[::2])
+    # Ids 1 and 2 each stand for two texts; a near copy of one must not remove the other.
+    rows = [(1, a, "x"), (1, a, "x"), (2, a + " more", "x"), (2, b, "y"), (3, b, "y"), (1, c, "z"), (9, None, "n"), (None, a, "n")]
+    left = without_near_copies(spark.createDataFrame(rows, "doc_id long, text string, digest string"))
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(
+        map(str, [(1, a, "x"), (2, b, "y"), (1, c, "z"), (9, None, "n"), (None, a, "n")]))
 
 
 def test_vectors(spark, bucket_size):
@@ -97,6 +111,27 @@ def test_vectors(spark, bucket_size):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(len(rows), len(got)))
 
 
+def test_a_very_common_direction_is_split(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "40",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k"}
+    before = {key: spark.conf.get(key) for key in settings}
+    rng = np.random.default_rng(3)
+    others = [rng.normal(size=9).tolist() for _ in range(300)]
+    vectors = spark.range(0, 16_000, 1, 8).join(
+        spark.createDataFrame(list(enumerate(others)), "at long, other array<double>"), F.expr("id % 300 = at"))
+    vectors = vectors.selectExpr("id AS vec_id", "if(id % 2 = 0, array(1D, 2D), other) AS embedding")
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        groups = vector_groups(vectors)
+        assert sum(r["n_links"] == 7999 for r in groups.collect()) == 8000
+        assert "SortMergeJoin(skew=true)" in plan_text(groups)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_lattice_points_are_the_closest():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(2000, 8)) * 2

@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 
 from logscope.llm.bpe import load, read_tokenizer
-from logscope.llm.packing import best_cuts, pack_documents
+from logscope.llm.packing import Packer, best_cuts, pack_documents, possible_cuts
 
 SPEC = read_tokenizer("byte_bpe_50k.json")
 
@@ -38,6 +38,17 @@ def test_cuts_are_the_cheapest():
         assert cost(at, penalty, best_cuts(at, penalty, 16), 16) == cheapest(at, penalty, 16)
 
 
+def test_sentences_are_cut_only_if_longer_than_a_sequence():
+    bpe = load(SPEC)
+    packer = Packer(bpe, size=256)
+    ends = packer.ends_sentence
+    ids = np.append(bpe.encode("Some words make a sentence. " * 60 + "no end " * 400 + ". " + "Short one. " * 9), 1)
+    at, penalty = possible_cuts(ids, ends, 256)
+    inside = [a for a, p in zip(at[:-1], penalty) if not ends[ids[a - 1]]]
+    assert at[-1] == len(ids) and penalty[-1] == 0 and max(np.diff([0, *at])) <= 256
+    assert len(inside) == 3 and np.diff(inside).tolist() == [256, 256]
+
+
 def test_every_token_is_in_one_piece(spark):
     rng = random.Random(9)
     texts = [None, "", "no end of a sentence " * 3000, *(" ".join(rng.choices(["one.", "two", "three!", "\n", "é"], k=rng.randint(1, 900)))

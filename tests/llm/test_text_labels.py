@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import time
+from collections import Counter
+from itertools import combinations
 
-from logscope.llm.languages import learn_languages, predict_languages
+import numpy as np
+
+from logscope.llm.languages import BUCKETS, LanguageModel, learn_languages, predict_languages, trigrams
 from logscope.llm.licenses import BASE_PHRASES, evaluate, scan, scan_licenses, to_postfix
-from logscope.llm.quality import estimate_labels, judge_quality
+from logscope.llm.quality import RULES, estimate_labels, judge_quality, votes
 
 WORDS = {"xx": "lorra mesta quen dovi palu reno".split(), "yy": "strog hjelk vurt brønk skag plim".split()}
 
@@ -42,6 +47,28 @@ def test_licence_expressions():
     assert scan("// SPDX-License-Identifier: (MIT OR Apache-2.0)\nint all;")[5] == "apache,mit"
 
 
+def test_expressions_end_where_the_line_or_the_next_tag_does():
+    tag = "SPDX-License-Identifier:"
+    assert scan(f"{tag} MIT\nGPL {tag} Apache-2.0 AND {tag} BSD-3-Clause {tag}")[5:] == ("apache,bsd,mit", 0.1)
+    assert scan(f"{tag}{tag}\n{tag}")[5:] == ("", 0.0)
+
+
+def test_many_tags_take_linear_time():
+    begun = time.time()
+    many = scan("/* SPDX-License-Identifier: MIT OR GPL-2.0-only */ " * 16_000)
+    assert many[5:] == ("gpl,mit", 0.1)
+    scan("SPDX-License-Identifier: " + " OR ".join(f"x{i}" for i in range(50_000)))
+    assert time.time() - begun < 3
+
+
+def test_licence_texts_without_a_name():
+    texts = {"mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and",
+             "bsd": "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided",
+             "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"}
+    for label, text in texts.items():
+        assert scan(f"# {text} that ...")[1:] == (0, None, None, "", label, 0.1)
+
+
 def sentence(rng, lang, n=40):
     return " ".join(rng.choices(WORDS[lang], k=n)).capitalize() + "."
 
@@ -80,3 +107,52 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert judge_quality(none).count() == 0
     assert predict_languages(none, learn_languages(none)).count() == 0
+
+
+def test_word_length_says_nothing_without_spaces():
+    at = list(RULES).index("length")
+    for text in ("漢字仮名交じり文を書く。" * 30, "ภาษาไทยไม่มีช่องว่าง" * 20, "漢字 and 仮名交じり文" * 30):
+        assert votes(text)[at] == "."
+    assert votes("loremipsumdolor" * 30)[at] == "-" and votes("Some plain words to read, naïve or not.")[at] == "+"
+
+
+def test_label_estimates_recover_known_rates():
+    """Votes drawn from known rates; the estimate must do as well as the best guess that knows them."""
+    rng = np.random.default_rng(2)
+    good = rng.random(20_000) < 0.8
+    right = np.array([0.95, 0.9, 0.85, 0.7])
+    says = np.where(rng.random((len(good), 4)) < right, good[:, None], ~good[:, None])
+    casts = rng.random((len(good), 4)) < 0.8
+    patterns = ["".join("." if not c else "+" if s else "-" for s, c in zip(*row)) for row in zip(says, casts)]
+    labels = estimate_labels(Counter(patterns))
+    weight = np.log(right / (1 - right))
+    best = np.log(0.8 / 0.2) + (np.where(says, 1, -1) * casts) @ weight > 0
+    found = np.array([labels[p] > 0.5 for p in patterns])
+    assert (found == good).mean() > (best == good).mean() - 0.03
+
+
+def test_language_sets_equal_a_search_of_all_sets():
+    """The chosen set has the best penalised likelihood of all sets of languages."""
+    rng = random.Random(3)
+    letters = {"aa": "abcdefg", "bb": "defghij", "cc": "hijklmn", "dd": "mnopqra"}
+    words = {k: ["".join(rng.choices(v, k=rng.randint(2, 7))) for _ in range(80)] for k, v in letters.items()}
+    counts = np.full((BUCKETS, 4), 0.5)
+    for k, lang in enumerate(words):
+        np.add.at(counts[:, k], trigrams(" ".join(rng.choices(words[lang], k=20_000))), 1)
+    likelihood = counts / counts.sum(axis=0)
+    model = LanguageModel(list(words), likelihood, np.log(likelihood).mean(axis=0))
+    for langs in (["aa"], ["bb", "cc"], ["aa", "cc", "dd"], ["dd", "aa"]):
+        text = " ".join(w for lang in langs for w in rng.choices(words[lang], k=120))
+        grams, times = np.unique(trigrams(text), return_counts=True)
+        penalty = 0.5 * np.log(times.sum()) + 2.0
+        sets = [s for n in (1, 2, 3, 4) for s in combinations(range(4), n)]
+        best = max(sets, key=lambda s: model.fit(grams, times, list(s))[1] - penalty * len(s))
+        assert {name for name, _ in model.mixture(text)[0]} == {model.names[k] for k in best} == set(langs)
+
+
+def test_odd_texts_and_clashing_columns(spark):
+    rows = [(1, "Some plain words to read. " * 60_000, "xx", 0.5, True), (2, None, None, None, None), (2, "", "yy", 0.1, False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, kept boolean")
+    assert {(r["doc_id"], r["kept"]) for r in judge_quality(docs).collect()} >= {(2, False)}
+    found = predict_languages(docs.withColumn("lang_pred", docs.lang), learn_languages(docs)).collect()
+    assert {(r["doc_id"], r["lang_pred"]) for r in found} == {(1, "xx"), (2, "und")}

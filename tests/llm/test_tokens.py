@@ -51,10 +51,38 @@ def test_encoded_documents_match_the_library(docs, library):
 def test_random_texts_join_exactly(library):
     rng = random.Random(5)
     encoder = ChunkEncoder(load(SPEC), cache_chars=20_000)
+    counter = TokenCounter(load(SPEC), frozenset(whole_tokens(load(SPEC))))
     pieces = ["the", " the", " ", "\n", "  ", "'s", "é", " 12", "3", "!!", " ü", "ing", " un", "漢", "_", " _x"]
-    for _ in range(60):
-        text = "".join(rng.choices(pieces, k=rng.randint(1, 6000)))
-        assert encoder.encode(text).tolist() == expected_ids(library, text)
+    odd = ["🙂", "™", "ไ", "ท", "ั", "字", "、", "。", "「", "'", "た", "ー", "한", "...", "t", "5"]
+    for i in range(90):
+        some = [pieces, pieces + odd, odd][i % 3]
+        text = "".join(rng.choices(some, k=rng.randint(1, 6000 if i % 3 < 2 else 1500)))
+        ids = expected_ids(library, text)
+        assert encoder.encode(text).tolist() == ids
+        assert counter.count(text) == len(ids)
+
+
+def test_chunks_of_scripts_without_spaces_are_reused():
+    rng = random.Random(7)
+    for letters, mark in (("漢字仮名交文書本日月火水木金土", "。"), ("กขคงจฉชซญฎฏ", "ั")):
+        passage = "".join(rng.choice(letters) + (mark if rng.random() < 0.1 else "") for _ in range(20_000))
+        encoder = ChunkEncoder(load(SPEC))
+        encoder.encode(passage)
+        first = encoder.encoded
+        encoder.encode("始" + passage)
+        assert encoder.encoded - first <= 2 < encoder.reused
+        assert any(found[0] >= 0 and len(found[2]) for found in encoder.known.values())
+
+
+def test_only_stretches_with_odd_characters_are_encoded(monkeypatch):
+    bpe = load(SPEC)
+    counter = TokenCounter(bpe, frozenset(whole_tokens(bpe)))
+    encoded = []
+    encode = bpe.encode
+    monkeypatch.setattr(bpe, "encode", lambda text: encoded.append(text) or encode(text))
+    text = "the cat " * 1000 + "sat 🙂 down " + "on the mat " * 1000
+    n = counter.count(text)
+    assert encoded == [" sat 🙂"] and n == len(encode(text))
 
 
 def test_shared_chunks_are_encoded_once():
