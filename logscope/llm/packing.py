@@ -10,6 +10,7 @@ which a monotone queue yields in constant time.
 from __future__ import annotations
 
 import functools
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -30,6 +31,9 @@ NEAREST = 8  # tokens between a sentence end that may be cut and the one before
 SETTLED = 256  # sequences that are planned together; all but the last two are final
 DOCUMENT_END = 1  # the id that ends every document
 
+# Full stops and the like, also those of Chinese and Japanese, with the quotes and brackets that close after them.
+SENTENCE_END = re.compile(rb"(?:[.!?\n]|\xe2\x80\xa6|\xe3\x80\x82|\xef\xbc\x81|\xef\xbc\x9f)[\"')\]]*\Z")
+
 PIECE = ("id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
          "offset long, ids binary")
 
@@ -87,7 +91,7 @@ class Packer:
 
     def __init__(self, bpe: ByteBpe, first_sequence: int = 0, size: int = SEQUENCE):
         self.bpe, self.size, self.sequence = bpe, size, first_sequence
-        self.ends_sentence = np.array([t[-1:] in (b".", b"!", b"?", b"\n") for t in bpe.token_bytes])
+        self.ends_sentence = np.array([SENTENCE_END.search(t) is not None for t in bpe.token_bytes])
         self.docs: deque[tuple[object, np.ndarray, int]] = deque()  # id, token ids, position of the first
         self.at: list[int] = []
         self.penalty: list[float] = []

@@ -116,11 +116,9 @@ def test_a_very_common_direction_is_split(spark):
                 "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
                 "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k"}
     before = {key: spark.conf.get(key) for key in settings}
-    rng = np.random.default_rng(3)
-    others = [rng.normal(size=9).tolist() for _ in range(300)]
-    vectors = spark.range(0, 16_000, 1, 8).join(
-        spark.createDataFrame(list(enumerate(others)), "at long, other array<double>"), F.expr("id % 300 = at"))
-    vectors = vectors.selectExpr("id AS vec_id", "if(id % 2 = 0, array(1D, 2D), other) AS embedding")
+    vectors = spark.range(0, 16_000, 1, 8).select(
+        F.col("id").alias("vec_id"), F.when(F.col("id") % 2 == 0, F.array(*[F.lit(float(i)) for i in range(24)]))
+        .otherwise(F.array(*[F.randn(i) for i in range(24)])).alias("embedding"))
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
