@@ -43,7 +43,7 @@ def ranges_by_bucket(rules: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -
 def range_join(hits: DataFrame, rules: DataFrame, how: str = "inner",
                bucket_bits: int = DEFAULT_BUCKET_BITS,
                rule_cols: tuple[str, ...] = ("line_no", "province", "city"),
-               broadcast_rules: bool | None = None) -> DataFrame:
+               broadcast_rules: bool | None = None, spread: int = 1) -> DataFrame:
     """Hits joined to every range holding their ``ip_num`` (bounds inclusive).
 
     ``how='inner'`` drops hits in no range and gives one row per matching
@@ -52,6 +52,10 @@ def range_join(hits: DataFrame, rules: DataFrame, how: str = "inner",
     table is counted and broadcast only when small (``joins.sized_side``);
     ``broadcast_rules`` True or False skips the count for a table whose size
     the caller already checked.
+
+    ``spread`` deals the hits of each block to that many tasks, which all get
+    the block's ranges.  Streams need it for busy addresses, as their plans
+    are not adapted to the data.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -61,6 +65,8 @@ def range_join(hits: DataFrame, rules: DataFrame, how: str = "inner",
         F.col("end_num").alias("_rule_end"),
         *[F.col(c).alias(f"rule_{c}") for c in rule_cols],
     )
+    if spread > 1:
+        exploded = exploded.withColumn("_rule_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     if broadcast_rules is None:
         exploded = sized_side(exploded)
     elif broadcast_rules:
@@ -71,8 +77,12 @@ def range_join(hits: DataFrame, rules: DataFrame, how: str = "inner",
         & (keyed["ip_num"] >= exploded["_rule_start"])
         & (keyed["ip_num"] <= exploded["_rule_end"])
     )
+    if spread > 1:
+        # The seed makes a repeated task deal its hits as before.
+        keyed = keyed.withColumn("_hit_part", F.floor(F.rand(1) * spread).cast("int"))
+        cond = cond & (keyed["_hit_part"] == exploded["_rule_part"])
     joined = keyed.join(exploded, cond, how)
-    return joined.drop("_hit_bucket", "_rule_bucket", "_rule_start", "_rule_end")
+    return joined.drop("_hit_bucket", "_hit_part", "_rule_bucket", "_rule_part", "_rule_start", "_rule_end")
 
 
 def broadcastable_ranges(rules: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS,

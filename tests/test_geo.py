@@ -126,8 +126,11 @@ def test_shuffle_join_path_when_ranges_are_large(spark):
     joined = geo.range_join(hits, rules, "left", bucket_bits=8, broadcast_rules=False)
     plan = plan_text(joined)
     assert "NestedLoopJoin" not in plan
-    got = sorted((r["line_no"], r["rule_line_no"]) for r in joined.collect() if r["rule_line_no"] is not None)
-    assert got == brute_join(ranges, nums)
+    dealt = geo.range_join(hits, rules, "left", bucket_bits=8, broadcast_rules=False, spread=3)
+    assert dealt.columns == joined.columns
+    for rows in (joined.collect(), dealt.collect()):
+        got = sorted((r["line_no"], r["rule_line_no"]) for r in rows if r["rule_line_no"] is not None)
+        assert got == brute_join(ranges, nums) and {r["line_no"] for r in rows} == set(range(1, len(nums) + 1))
 
 
 def test_sized_side_switches_to_sort_merge(spark):
